@@ -86,8 +86,10 @@ def pairwise_regression(df: DataFrame, measures: Sequence[str], key: str = "stat
     return wide.select(key, F.inline(F.array(*[F.col(f"p{i}") for i in range(len(pairs))])))
 
 
-def trailing_stats(df: DataFrame, key: str = "station_id", ts: str = "datetime") -> DataFrame:
-    """Statistics of the last 7, 14 and 60 rows per series.
+def trailing_stats(df: DataFrame, key: str = "station_id", ts: str = "datetime",
+                   latest: Sequence[str] = ()) -> DataFrame:
+    """Statistics of the last 7, 14 and 60 rows per series, and the values of
+    the ``latest`` columns in the last row (as ``latest_<col>``).
 
     ``row_number() <= 60`` plans a WindowGroupLimit with a partial limit before
     the exchange, so at most 60 rows per series and map partition are shuffled.
@@ -103,7 +105,8 @@ def trailing_stats(df: DataFrame, key: str = "station_id", ts: str = "datetime")
         F.avg(last(7, "temp")).alias("temp_mean_7"),
         F.stddev_samp(last(14, "temp")).alias("temp_std_14"),
         F.avg(last(14, "humidity")).alias("humidity_mean_14"),
-        F.avg(last(60, "humidity")).alias("humidity_mean_60"))
+        F.avg(last(60, "humidity")).alias("humidity_mean_60"),
+        *[F.max(last(1, c)).alias(f"latest_{c}") for c in latest])
 
 
 def _quartiles(c: Column, exact: bool, accuracy: int) -> Column:
