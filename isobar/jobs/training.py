@@ -32,7 +32,7 @@ from isobar.plans.ingest import landed_daily_batch
 from isobar.plans.modelling import TEMP_FEATURES, current_for_models
 from isobar.session import warehouse_dir
 from isobar.sources import tables
-from isobar.sources.snapshots import SnapshotTable, input_fingerprint
+from isobar.sources.snapshots import SnapshotTable, exists, input_fingerprint
 from isobar.sources.tables import table_path
 
 METRIC_SCHEMA = "horizon INT, split STRING, n_rows BIGINT, mae DOUBLE, mse DOUBLE, rmse DOUBLE, r2 DOUBLE"
@@ -236,7 +236,7 @@ def train_hourly_models(spark: SparkSession, data_dir: str, n_trials: int = 30,
 
 def retrain_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, force: bool = False,
                 min_new_samples: int = 30, date_threshold_days: int = 7, n_trials: int = 35,
-                space: dict | None = None) -> DataFrame:
+                space: dict | None = None, station_threads: int = 4) -> DataFrame:
     """Per station: report drift, gate on the retrain trigger (unless forced),
     merge and validate, retrain the horizon models on the merged rows, store
     them and log the outcome."""
@@ -264,18 +264,21 @@ def retrain_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
              .join(quality.select("station_id", "valid", F.col("reason").alias("q_reason")), "station_id", "left")
              .join(new_rows, "station_id", "left").join(merged_rows, "station_id", "left"))
     gate_rows = gates.collect()
-    results = []
-    for g in gate_rows:
+
+    def decide(g) -> tuple:
         sid = g["station_id"]
         new_n, merged_n = int(g["new_rows"] or 0), int(g["merged_rows"] or 0)
         if not force and not g["retrain"]:
-            results.append((sid, "skipped", g["t_reason"] or "no_new_data", new_n, merged_n, None, None, None))
-            continue
+            return (sid, "skipped", g["t_reason"] or "no_new_data", new_n, merged_n, None, None, None)
         if not g["valid"]:
-            results.append((sid, "failed", g["q_reason"] or "empty", new_n, merged_n, None, None, None))
-            continue
+            return (sid, "failed", g["q_reason"] or "empty", new_n, merged_n, None, None, None)
         run_id = run_id_of(fp, str(sid))
         uri = MM.bundle_uri(str(sid), run_id)
+        log_path = f"{warehouse_dir(spark)}/run_log/run_id={run_id}"
+        if MM.bundle_complete(spark, uri) and exists(spark, log_path):
+            test = spark.read.parquet(log_path).where(F.col("split") == "test").agg(
+                F.avg("mae"), F.avg("rmse"), F.avg("r2")).collect()[0]
+            return (sid, "success", None, new_n, merged_n, test[0], test[1], test[2])
         try:
             station_rows = merged.where(F.col("station_id") == sid).select(
                 "station_id", "datetime", *MF.source_columns())
@@ -286,11 +289,16 @@ def retrain_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
             append_run_log(spark, run_id, [(run_id, sid, h, _ts(as_of), "success", split, n, mae, rmse, r2,
                                             f"{uri}/temp_lead_{h}", best.get(h))
                                            for h, split, n, mae, _mse, rmse, r2 in rows])
-            results.append((sid, "success", None, new_n, merged_n, *mean))
+            return (sid, "success", None, new_n, merged_n, *mean)
         except Exception as exc:
             append_run_log(spark, run_id, [(run_id, sid, None, _ts(as_of), "error", None, None, None, None, None,
                                             None, json.dumps({"error": type(exc).__name__}))])
-            results.append((sid, "error", type(exc).__name__, new_n, merged_n, None, None, None))
+            return (sid, "error", type(exc).__name__, new_n, merged_n, None, None, None)
+
+    # Stations train concurrently from a bounded pool of driver threads; each
+    # station's fits are themselves distributed Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, station_threads)) as pool:
+        results = list(pool.map(decide, gate_rows))
     return spark.createDataFrame(results, "station_id BIGINT, status STRING, reason STRING, new_rows BIGINT, "
                                           "merged_rows BIGINT, mean_test_mae DOUBLE, mean_test_rmse DOUBLE, "
                                           "mean_test_r2 DOUBLE")
