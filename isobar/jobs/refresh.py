@@ -25,12 +25,26 @@ from isobar.sources.tables import table_path
 DEFAULT_AS_OF = "2027-01-01"
 
 
-def plan_ranges(stations: DataFrame, current: DataFrame, as_of: str) -> DataFrame:
-    """Per station: planned_start (day after its last date, else its default start) and the end."""
+def plan_ranges(stations: DataFrame, current: DataFrame, as_of: str, days_back: int | None = None,
+                since: str | None = None) -> DataFrame:
+    """Per station: planned_start and the end ``as_of``.
+
+    By default the day after the station's last current date, else its
+    default start; ``days_back`` plans the last N days instead, ``since`` a
+    fixed first date.
+    """
+    end = F.lit(as_of).cast("date")
+    if days_back is not None:
+        start = F.date_sub(end, days_back)
+    elif since is not None:
+        start = F.lit(since).cast("date")
+    else:
+        start = None
     last = current.groupBy("station_id").agg(F.max("datetime").alias("__last"))
     j = stations.select("station_id", "default_start_date").join(last, "station_id", "left")
-    start = F.coalesce(F.date_add("__last", 1), F.col("default_start_date"))
-    return j.select("station_id", start.alias("planned_start"), F.lit(as_of).cast("date").alias("planned_end"))
+    if start is None:
+        start = F.coalesce(F.date_add("__last", 1), F.col("default_start_date"))
+    return j.select("station_id", start.alias("planned_start"), end.alias("planned_end"))
 
 
 def refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
