@@ -67,8 +67,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+# Version of the layout of everything written under the warehouse; part of
+# every fingerprint, so outputs of an older layout are never reused.
+LAYOUT_VERSION = 3
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None = None) -> str:
-    """Stable id of a job's inputs: file names, sizes and modification times, plus parameters."""
+    """Stable id of a job's inputs: file names, sizes and modification times,
+    parameters and the warehouse layout version."""
     parts = []
     for path in paths:
         fs, p = _fs(spark, path)
@@ -77,7 +83,8 @@ def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None
             continue
         for st in fs.listStatus(p):
             parts.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
-    blob = json.dumps({"inputs": sorted(map(str, parts)), "params": params or {}}, sort_keys=True, default=str)
+    blob = json.dumps({"inputs": sorted(map(str, parts)), "params": params or {}, "layout": LAYOUT_VERSION},
+                      sort_keys=True, default=str)
     return hashlib.sha256(blob.encode("utf-8")).hexdigest()[:16]
 
 
@@ -112,3 +119,54 @@ class SnapshotTable:
         if not self.is_published(version):
             raise FileNotFoundError(f"version {version} of {self.root} is not published")
         return self.spark.read.parquet(self.version_path(version))
+
+
+class PartitionedState:
+    """A table kept as partitions (for example calendar months), versioned by manifest.
+
+    A new version rewrites only the partitions it touches: their rows are
+    written under the version's own folder, then a manifest mapping every
+    partition to its current folder is written last.  Untouched partitions
+    keep pointing at the folders of earlier versions, so a version costs the
+    size of what changed, not of the whole table.  Readers follow the newest
+    manifest and never see a partial version; a replayed version id finds its
+    manifest and changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part_col: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.part_col = part_col
+
+    def _manifest_path(self, version: str) -> str:
+        return f"{self.root}/_published/{version}"
+
+    def is_published(self, version: str) -> bool:
+        return exists(self.spark, self._manifest_path(version))
+
+    def manifest(self) -> dict:
+        versions = list_names(self.spark, f"{self.root}/_published")
+        if not versions:
+            return {"parts": {}, "meta": {}}
+        return json.loads(read_text(self.spark, self._manifest_path(versions[-1])))
+
+    def read(self, schema, parts: list[str] | None = None) -> DataFrame:
+        """Rows of the newest version, optionally only of some partitions."""
+        current = self.manifest()["parts"]
+        paths = [p for k, p in sorted(current.items()) if parts is None or k in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def publish(self, touched: DataFrame, version: str, parts: list[str], meta: dict | None = None) -> None:
+        """Write the new rows of the ``parts`` partitions as ``version``, then its manifest."""
+        if self.is_published(version):
+            return
+        previous = self.manifest()
+        folder = f"{self.root}/data/v={version}"
+        touched.write.mode("overwrite").partitionBy(self.part_col).parquet(folder)
+        current = dict(previous["parts"])
+        for p in parts:
+            current[p] = f"{folder}/{self.part_col}={p}"
+        write_text(self.spark, self._manifest_path(version),
+                   json.dumps({"parts": current, "meta": {**previous.get("meta", {}), **(meta or {})}}))

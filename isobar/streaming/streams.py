@@ -1,9 +1,10 @@
 """Structured Streaming jobs over landed responses and the hourly fetch log.
 
 Both jobs read their source as a file stream and process each micro-batch in
-``foreachBatch``.  State lives in versioned snapshots keyed by the batch id:
-a batch's result is written completely and published last, and a replayed
-batch id finds its version already published and changes nothing.  The
+``foreachBatch``.  State is a month-partitioned table versioned by the batch
+id: a batch rewrites only the months it carries and publishes a manifest
+last, and a replayed batch id finds its version already published and
+changes nothing.  The
 stream's own checkpoint records progress, so a restart after a stop neither
 loses nor repeats a batch.
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from isobar.operators.current import latest_per_key
 from isobar.operators.hourly import hourly_to_daily
 from isobar.sources import landed as L
-from isobar.sources.snapshots import SnapshotTable, is_dir
+from isobar.sources.snapshots import PartitionedState, SnapshotTable, is_dir
 
 STREAM_DAILY_COLUMNS = ["station_id", "datetime", "temp", "tempmax", "tempmin", "humidity", "precip",
                         "cloudcover", "windspeed", "conditions"]
@@ -29,12 +30,11 @@ HOURLY_FIRST_COLUMNS = ["station_id", "datetime", "fetched_at", "batch_id", "tem
 
 
 def _version(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+    """Version id of a micro-batch; version 0 is the state the stream starts from."""
+    return f"{batch_id + 1:012d}"
 
 
-def _latest_state(table: SnapshotTable, initial: DataFrame) -> DataFrame:
-    versions = table.published_versions()
-    return table.read(versions[-1]) if versions else initial
+BOOTSTRAP = f"{0:012d}"
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int) -> DataFrame:
@@ -54,6 +54,18 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+PART = "__month"
+
+
+def _month(c: str):
+    return F.date_format(F.col(c), "yyyy-MM")
+
+
+def _touched(df: DataFrame) -> list[str]:
+    """Partitions a batch touches: its distinct calendar months (a bounded handful)."""
+    return sorted(r[0] for r in df.select(PART).distinct().collect())
+
+
 def upsert_daily_stream(spark: SparkSession, landed_path: str, landed_schema, history: DataFrame,
                         root: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Fold landed daily responses, read as a stream, into the daily table.
@@ -61,12 +73,17 @@ def upsert_daily_stream(spark: SparkSession, landed_path: str, landed_schema, hi
     ``history`` holds the stored rows with their version time ``updated_at``
     (the load time).  Ingested rows take their file's landing time; per
     station and date the greatest version time wins, ties to the ingested row,
-    then the larger file id.  Quarantined files and rows are written per batch.
+    then the larger file id.  State is partitioned by calendar month, so a
+    batch only merges and rewrites the months it carries.  Quarantined files
+    and rows are written per batch.
     """
-    state = SnapshotTable(spark, f"{root}/state")
+    state = PartitionedState(spark, f"{root}/state", PART)
     quarantine = SnapshotTable(spark, f"{root}/quarantine")
-    initial = history.select(*STREAM_DAILY_COLUMNS, "updated_at").withColumn("__prio", F.lit(0)).withColumn(
-        "__file", F.lit(None).cast("long"))
+    initial = (history.select(*STREAM_DAILY_COLUMNS, "updated_at").withColumn("__prio", F.lit(0))
+               .withColumn("__file", F.lit(None).cast("long")).withColumn(PART, _month("datetime")))
+    schema = initial.drop(PART).schema
+    if not state.is_published(BOOTSTRAP):
+        state.publish(initial, BOOTSTRAP, _touched(initial))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
@@ -76,14 +93,16 @@ def upsert_daily_stream(spark: SparkSession, landed_path: str, landed_schema, hi
         quarantine.publish(L.quarantine_rows(parsed), version)
         rows = L.good_rows(parsed, L.DAILY_OUTPUT).select(
             *STREAM_DAILY_COLUMNS, F.col("landed_at").alias("updated_at"), F.lit(1).alias("__prio"),
-            F.col("file_id").alias("__file"))
-        merged = latest_per_key(_latest_state(state, initial).unionByName(rows), ["station_id", "datetime"],
+            F.col("file_id").alias("__file")).withColumn(PART, _month("datetime")).checkpoint(eager=True)
+        parts = _touched(rows)
+        prior = state.read(schema, parts).withColumn(PART, _month("datetime"))
+        merged = latest_per_key(prior.unionByName(rows), ["station_id", "datetime"],
                                 [F.col("updated_at").desc(), F.col("__prio").desc(), F.col("__file").desc_nulls_last()])
-        state.publish(merged, version)
+        state.publish(merged, version, parts)
 
     stream = file_stream(spark, landed_path, landed_schema, max_files_per_trigger)
     run_available(stream, handle, f"{root}/checkpoint")
-    return _latest_state(state, initial).select(*STREAM_DAILY_COLUMNS, "updated_at")
+    return state.read(schema).select(*STREAM_DAILY_COLUMNS, "updated_at")
 
 
 def hourly_rollup_stream(spark: SparkSession, hourly_path: str, hourly_schema, root: str,
@@ -91,32 +110,37 @@ def hourly_rollup_stream(spark: SparkSession, hourly_path: str, hourly_schema, r
     """Daily rollups of the first-arriving copy of each station-hour, kept current as hours stream in.
 
     State holds the first copy per (station, hour): the smallest fetch time,
-    ties the smallest batch.  After each batch, days whose newest fetch is
-    older than the stream's latest fetch by more than ``lateness_days`` are
-    closed and emitted; the final result covers every day.
+    ties the smallest batch, partitioned by calendar month so a batch only
+    rewrites the months it carries.  After each batch, the touched days whose
+    newest fetch is older than the stream's latest fetch by more than
+    ``lateness_days`` are closed and emitted; the final result covers every day.
     """
-    state = SnapshotTable(spark, f"{root}/state")
+    state = PartitionedState(spark, f"{root}/state", PART)
     emitted = SnapshotTable(spark, f"{root}/emitted")
-    empty = spark.createDataFrame([], hourly_schema).select(*HOURLY_FIRST_COLUMNS)
+    schema = spark.createDataFrame([], hourly_schema).select(*HOURLY_FIRST_COLUMNS).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
         if state.is_published(version):
             return
-        prior = _latest_state(state, empty)
-        fresh = batch.where(F.col("datetime").isNotNull()).select(*HOURLY_FIRST_COLUMNS)
+        fresh = (batch.where(F.col("datetime").isNotNull()).select(*HOURLY_FIRST_COLUMNS)
+                 .withColumn(PART, _month("datetime")).checkpoint(eager=True))
+        parts = _touched(fresh)
+        if not parts:
+            return
+        prior = state.read(schema, parts).withColumn(PART, _month("datetime"))
         firsts = latest_per_key(prior.unionByName(fresh), ["station_id", "datetime"],
                                 [F.col("fetched_at").asc(), F.col("batch_id").asc()])
-        path = state.publish(firsts, version)
-        current = spark.read.parquet(path)
-        horizon = current.agg(F.max("fetched_at")).collect()[0][0]
-        if horizon is not None:
-            days = current.groupBy("station_id", F.to_date("datetime").alias("date")).agg(
-                F.max("fetched_at").alias("__last"))
-            closed = days.where(F.col("__last") < F.lit(horizon) - F.expr(f"INTERVAL {lateness_days} DAYS"))
-            rollup = hourly_to_daily(current).join(closed.select("station_id", "date"), ["station_id", "date"], "left_semi")
-            emitted.publish(rollup, version)
+        newest = fresh.agg(F.max("fetched_at")).collect()[0][0]
+        seen = state.manifest()["meta"].get("newest")
+        horizon = max(filter(None, [newest.isoformat() if newest else None, seen]))
+        state.publish(firsts, version, parts, {"newest": horizon})
+        current = state.read(schema, parts)
+        days = current.groupBy("station_id", F.to_date("datetime").alias("date")).agg(F.max("fetched_at").alias("__last"))
+        closed = days.where(F.col("__last") < F.lit(horizon).cast("timestamp") - F.expr(f"INTERVAL {lateness_days} DAYS"))
+        rollup = hourly_to_daily(current).join(closed.select("station_id", "date"), ["station_id", "date"], "left_semi")
+        emitted.publish(rollup, version)
 
     stream = file_stream(spark, hourly_path, hourly_schema, max_files_per_trigger)
     run_available(stream, handle, f"{root}/checkpoint")
-    return hourly_to_daily(_latest_state(state, empty))
+    return hourly_to_daily(state.read(schema))
