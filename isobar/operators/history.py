@@ -59,13 +59,46 @@ def run_spans(df: DataFrame, value: str = "tempmax", threshold: float = 35.0, mi
             .drop("__run"))
 
 
+def run_groups(df: DataFrame, value: str = "tempmax", threshold: float = 35.0, key: str = "station_id",
+               ts: str = "datetime", extra: Sequence[Column] = ()) -> DataFrame:
+    """Rows grouped per series into run groups: a group is one non-qualifying
+    row followed by the qualifying rows after it, so ``__hot_rows`` is the
+    length of a run.  ``extra`` aggregates are computed per group too.
+
+    The grouping keys extend the window's series partitioning, so Spark
+    plans no shuffle between the window and the aggregate.
+    """
+    hot = F.coalesce(F.col(value) > F.lit(threshold), F.lit(False))
+    w = Window.partitionBy(key).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = df.withColumn("__hot", hot).withColumn("__run", F.sum(F.when(hot, 0).otherwise(1)).over(w))
+    return runs.groupBy(key, "__run").agg(F.sum(F.col("__hot").cast("long")).alias("__hot_rows"), *extra)
+
+
 def run_counts(df: DataFrame, value: str = "tempmax", threshold: float = 35.0, min_rows: int = 5,
                key: str = "station_id", ts: str = "datetime") -> DataFrame:
-    """Number of runs per series, 0 for series without any."""
-    spans = run_spans(df, value, threshold, min_rows, key, ts)
-    counts = spans.groupBy(key).agg(F.count(F.lit(1)).alias("heatwaves"))
-    return (df.select(key).distinct().join(counts, key, "left")
-            .select(key, F.coalesce("heatwaves", F.lit(0)).cast("bigint").alias("heatwaves")))
+    """Number of runs per series, 0 for series without any.
+
+    Every series has at least one run group, so zeros need no join.
+    """
+    groups = run_groups(df, value, threshold, key, ts)
+    return groups.groupBy(key).agg(
+        F.count(F.when(F.col("__hot_rows") >= min_rows, F.lit(1))).alias("heatwaves"))
+
+
+def summary_with_runs(df: DataFrame, value: str = "tempmax", threshold: float = 35.0, min_rows: int = 5,
+                      key: str = "station_id", ts: str = "datetime") -> DataFrame:
+    """Row count, mean temp, peak high, lowest low and the number of runs, in one pass.
+
+    Per run group the partial sums are aggregated, then combined per series:
+    the window, both aggregates and the result share one series partitioning.
+    """
+    groups = run_groups(df, value, threshold, key, ts, extra=[
+        F.count(F.lit(1)).alias("__n"), F.sum("temp").alias("__sum"), F.count("temp").alias("__cnt"),
+        F.max("tempmax").alias("__max"), F.min("tempmin").alias("__min")])
+    return groups.groupBy(key).agg(
+        F.sum("__n").alias("n_rows"), (F.sum("__sum") / F.sum("__cnt")).alias("temp_mean"),
+        F.max("__max").alias("tempmax_max"), F.min("__min").alias("tempmin_min"),
+        F.count(F.when(F.col("__hot_rows") >= min_rows, F.lit(1))).alias("heatwaves"))
 
 
 def pairwise_regression(df: DataFrame, measures: Sequence[str], key: str = "station_id") -> DataFrame:

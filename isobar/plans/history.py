@@ -70,10 +70,7 @@ spans AS (
 def history_stats(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Per-station summary over a date range, heatwaves counted inside the range."""
     cur = current_daily_rows_of(spark, data_dir, start, end, ["temp", "tempmax", "tempmin"])
-    stats = cur.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.avg("temp").alias("temp_mean"),
-        F.max("tempmax").alias("tempmax_max"), F.min("tempmin").alias("tempmin_min"))
-    return stats.join(H.run_counts(cur), "station_id")
+    return H.summary_with_runs(cur)
 
 
 HISTORY_STATS_SQL = f"""
