@@ -91,17 +91,28 @@ def covariate_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag, difference and trailing-window features of the 19 covariates, one row
     per current row and covariate.
 
-    All 228 window columns come from one Window operator; the long form is an
-    ``inline`` of one struct per covariate, no join or union.
+    Current rows are shuffled once by station (wide rows), then unpivoted
+    inside each task to (station, date, covariate, value); the window over
+    (station, covariate) is satisfied by that station partitioning, so no
+    second exchange is planned, and it evaluates 12 window expressions instead
+    of 228.
     """
     cur = covariate_frame(current_daily_rows_of(spark, data_dir, columns=[
         c for c in schema.COVARIATES if c not in ("sealevelpressure", "daylighthour")] + ["pressure", "sunrise", "sunset"]))
-    structs = []
-    for c in schema.COVARIATES:
-        cols = FE.lag_diff_roll(F.col(c), "", schema.COVARIATE_LAGS, schema.COVARIATE_WINDOWS, interleave=False)
-        structs.append(F.struct(F.lit(c).alias("covariate"), *cols).alias(f"s_{c}"))
-    wide = cur.select("station_id", "datetime", *structs)
-    return wide.select("station_id", "datetime", F.inline(F.array(*[F.col(f"s_{c}") for c in schema.COVARIATES])))
+    long = cur.repartition("station_id").select("station_id", "datetime", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("covariate"), F.col(c).cast("double").alias("value")) for c in schema.COVARIATES])))
+    w = Window.partitionBy("station_id", "covariate").orderBy("datetime")
+    lags = [F.lag("value", k).over(w).alias(f"lag_{k}") for k in schema.COVARIATE_LAGS]
+    rolls = []
+    for n in schema.COVARIATE_WINDOWS:
+        frame = w.rowsBetween(-n, -1)
+        rolls += [F.avg("value").over(frame).alias(f"rolling_mean_{n}"),
+                  F.stddev_samp("value").over(frame).alias(f"rolling_std_{n}")]
+    windowed = long.select("station_id", "datetime", "covariate", "value", *lags, *rolls)
+    return windowed.select(
+        "station_id", "datetime", "covariate", *[f"lag_{k}" for k in schema.COVARIATE_LAGS],
+        *[(F.col("value") - F.col(f"lag_{k}")).alias(f"d{k}") for k in schema.COVARIATE_LAGS],
+        *[c for n in schema.COVARIATE_WINDOWS for c in (f"rolling_mean_{n}", f"rolling_std_{n}")])
 
 
 def _covariate_source(c: str) -> str:
