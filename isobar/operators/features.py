@@ -113,9 +113,9 @@ def interpolate(df: DataFrame, columns: Sequence[str], key: str = "station_id",
     return filled.select(key, ts, *passthrough, *out)
 
 
-def indicator_name(column: str, category: Column) -> Column:
+def indicator_name(column: Column, category: Column) -> Column:
     """``column_value`` lower-cased, with space, comma, dot and hyphen as ``_``."""
-    return F.concat(F.lit(column + "_"), F.regexp_replace(F.lower(category), "[ ,.\\-]", "_"))
+    return F.concat(column, F.lit("_"), F.regexp_replace(F.lower(category), "[ ,.\\-]", "_"))
 
 
 def indicator_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -129,9 +129,8 @@ def indicator_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(F.lit(c).alias("column"), F.col(c).alias("category")) for c in columns])))
     counts = pairs.where(F.col("category").isNotNull()).groupBy("column", "category").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    named = counts.select("column", "category", F.lit(None).cast("string").alias("indicator"), "n_rows")
-    named = named.withColumn("indicator", F.concat(F.col("column"), F.lit("_"),
-                                                   F.regexp_replace(F.lower("category"), "[ ,.\\-]", "_")))
+    named = counts.select("column", "category", indicator_name(F.col("column"), F.col("category")).alias("indicator"),
+                          "n_rows")
     return named.select(
         "column", "category", "indicator", "n_rows",
         (F.count(F.lit(1)).over(Window.partitionBy("column", "indicator")) > 1).alias("collides"),

@@ -10,9 +10,7 @@ path that other executors cannot see.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,26 +69,3 @@ def warehouse_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_dir(spark)}/isobar-warehouse"
-
-
-def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A folder for one run of ``job`` that no other run shares."""
-    return f"{warehouse_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check that works for local and Hadoop-compatible file systems."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.operators.current import latest_per_key
+from isobar.operators.current import first_hourly_copy, latest_per_key
 from isobar.operators.hourly import hourly_to_daily
 from isobar.sources import landed as L
 from isobar.sources.snapshots import PartitionedState, SnapshotTable, is_dir
@@ -129,8 +129,7 @@ def hourly_rollup_stream(spark: SparkSession, hourly_path: str, hourly_schema, r
         if not parts:
             return
         prior = state.read(schema, parts).withColumn(PART, _month("datetime"))
-        firsts = latest_per_key(prior.unionByName(fresh), ["station_id", "datetime"],
-                                [F.col("fetched_at").asc(), F.col("batch_id").asc()])
+        firsts = first_hourly_copy(prior.unionByName(fresh))
         newest = fresh.agg(F.max("fetched_at")).collect()[0][0]
         seen = state.manifest()["meta"].get("newest")
         horizon = max(filter(None, [newest.isoformat() if newest else None, seen]))
