@@ -153,22 +153,22 @@ def describe(df: DataFrame, columns: Sequence[str], key: str = "station_id",
              exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per series and column.
 
-    One aggregate per series holds every column's statistics as a struct; the
-    structs are then unpivoted to one row per column.  Exact quartiles keep a
-    per-group value histogram, bounded by a series' length; the approximate
-    mode uses a fixed-size sketch with rank error ``1/accuracy``.
+    Rows are unpivoted to (series, column, value) and aggregated per
+    (series, column).  Exact quartiles need every value of a group, so the
+    wide rows are shuffled once by series and the aggregate then runs without
+    a second exchange (a group is bounded by a series' length).  Approximate
+    quartiles keep fixed-size sketches (rank error ``1/accuracy``) that are
+    merged map-side before the shuffle.
     """
-    structs = []
-    for i, c in enumerate(columns):
-        q = _quartiles(F.col(c), exact, accuracy)
-        structs.append(F.struct(
-            F.lit(c).alias("column"), F.count(c).alias("count"), F.avg(c).alias("mean"),
-            F.stddev_samp(c).alias("std"), F.min(c).alias("min"),
-            q.alias("q"), F.max(c).alias("max")).alias(f"c{i}"))
-    wide = df.groupBy(key).agg(*structs)
-    long = wide.select(key, F.inline(F.array(*[F.col(f"c{i}") for i in range(len(columns))])))
-    return long.select(key, "column", "count", "mean", "std", "min",
-                       F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+    source = df.repartition(key) if exact else df
+    long = source.select(key, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("__v")) for c in columns])))
+    v = F.col("__v")
+    out = long.groupBy(key, "column").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+        _quartiles(v, exact, accuracy).alias("q"), F.max(v).alias("max"))
+    return out.select(key, "column", "count", "mean", "std", "min",
+                      F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
 
 
 def missing_pct_map(columns: Sequence[str]) -> Column:
