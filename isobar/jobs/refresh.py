@@ -62,7 +62,8 @@ def refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> t
     merged = merged.select(*schema.DAILY_COLUMNS, *[c for c in merged.columns if c not in schema.DAILY_COLUMNS])
     version = input_fingerprint(spark, [table_path(data_dir, t) for t in ("stations", "daily_obs", "landed_files")],
                                 {"job": "refresh", "as_of": as_of})
-    path = SnapshotTable(spark, f"{warehouse_dir(spark)}/snapshots/refreshed_daily").publish(merged, version)
+    path = SnapshotTable(spark, f"{warehouse_dir(spark)}/snapshots/refreshed_daily").publish(
+        merged, version, sort_by=["station_id", "datetime"])
     after = spark.read.parquet(path)
     before = current.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows_before"))
     post = after.groupBy("station_id").agg(F.count(F.lit(1)).alias("rows_after"),

@@ -101,10 +101,17 @@ class SnapshotTable:
     def is_published(self, version: str) -> bool:
         return exists(self.spark, f"{self.root}/_published/{version}")
 
-    def publish(self, df: DataFrame, version: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as ``version`` (unless already published) and publish it last."""
+    def publish(self, df: DataFrame, version: str, partition_by: list[str] | None = None,
+                sort_by: list[str] | None = None) -> str:
+        """Write ``df`` as ``version`` (unless already published) and publish it last.
+
+        ``sort_by`` orders rows within each written file (no shuffle), which
+        keeps a series' rows together for compression and min/max pruning.
+        """
         path = self.version_path(version)
         if not self.is_published(version):
+            if sort_by:
+                df = df.sortWithinPartitions(*sort_by)
             writer = df.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
