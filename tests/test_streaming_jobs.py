@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import landed_reference as ref
+import landed_plain as plain
 from conftest import assert_same, data_dir, duck, duck_rows, spark_rows
 from isobar.jobs import refresh as RF
 from isobar.operators.current import current_daily
@@ -53,7 +53,7 @@ def test_stream_hourly_independent_of_batches(spark):
 def test_stream_upsert_daily_matches_batch(spark, folder):
     con = duck(data_dir(folder))
     files = pq.read_table(f"{data_dir(folder)}/landed_files.parquet").to_pylist()
-    con.register("batch_rows", pd.DataFrame(ref.daily_rows(files)))
+    con.register("batch_rows", pd.DataFrame(plain.daily_rows(files)))
     cols = "temp, tempmax, tempmin, humidity, precip, cloudcover, windspeed, conditions"
     want = duck_rows(con, f"""
         WITH h AS (SELECT * FROM daily_obs QUALIFY row_number() OVER (PARTITION BY station_id, datetime ORDER BY loaded_at DESC) = 1),
