@@ -17,7 +17,7 @@ import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar import schema
@@ -142,38 +142,11 @@ def _ts(text: str) -> dt.datetime:
 
 
 def hourly_features(days: DataFrame, h: int) -> tuple[DataFrame, list[str]]:
-    """Day-level features from hourly rollups for horizon ``h``.
-
-    Calendar and season columns, diurnal range and its lag, the apparent
-    temperature of the previous day, humidity lag, trailing 7- and 30-row
-    temperature mean and spread, and temperature lags [1, 24] for h = 1,
-    else [1, h, 7]; the same-day aggregates stay.
-    """
-    w = Window.partitionBy("station_id").orderBy("date")
-    doy = F.dayofyear("date")
-    month = F.month("date")
-    lags = [1, 24] if h == 1 else list(dict.fromkeys([1, h, 7]))
-    cols = [month.alias("month"), doy.alias("dayofyear"),
-            F.sin(F.lit(2 * math.pi) * doy / 365).alias("sin_day"), F.cos(F.lit(2 * math.pi) * doy / 365).alias("cos_day"),
-            F.sin(F.lit(2 * math.pi) * (month - 1) / 12).alias("sin_month"),
-            F.cos(F.lit(2 * math.pi) * (month - 1) / 12).alias("cos_month"),
-            month.isin(3, 4, 5).cast("int").alias("season_summer"),
-            month.isin(6, 7, 8, 9, 10).cast("int").alias("season_rainy"),
-            F.lag("humidity_mean", 1).over(w).alias("humidity_lag_1")]
-    for n in (7, 30):
-        frame = w.rowsBetween(-n, -1)
-        cols += [F.avg("temp_mean").over(frame).alias(f"temp_rolling_mean_{n}"),
-                 F.stddev_samp("temp_mean").over(frame).alias(f"temp_rolling_std_{n}")]
-    cols += [F.lag("temp_mean", k).over(w).alias(f"temp_lag_{k}") for k in lags]
-    diurnal = HO.diurnal_features(days)
+    """Day-level features of hourly rollups and the feature names horizon ``h`` uses:
+    same-day aggregates, day features and the temperature lags of ``h``."""
     rollup = [c for c in HO.DAILY_ROLLUP_COLUMNS if c != "n_hours"]
-    out = days.select("station_id", "date", *rollup, *cols).join(diurnal, ["station_id", "date"])
-    names = rollup + [
-        "month", "dayofyear", "sin_day", "cos_day", "sin_month", "cos_month", "season_summer", "season_rainy",
-        "humidity_lag_1", "temp_rolling_mean_7", "temp_rolling_std_7", "temp_rolling_mean_30",
-        "temp_rolling_std_30", *[f"temp_lag_{k}" for k in lags],
-        *[c for c in diurnal.columns if c not in ("station_id", "date")]]
-    return out, names
+    names = rollup + HO.DAY_FEATURES + [f"temp_lag_{k}" for k in HO.temp_lags_for(h)]
+    return HO.day_features(days), names
 
 
 def _sample_hourly(n: int, seed: int, space: dict) -> list[dict]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,3 +62,49 @@ def calendar_horizon_pairs(days: DataFrame, targets: DataFrame, horizons: Sequen
     right = targets.select(F.col(key), F.col(target_ts).alias("target_date"), F.col(target_value).alias("target"))
     return left.join(right, [key, "target_date"], "inner").select(
         key, ts, F.col("horizon").cast("int").alias("horizon"), "target_date", *keep, "target")
+
+
+# Row lags of the daily mean temperature used by the hourly-based models,
+# and the lags each horizon uses: [1, 24] for one day ahead, else [1, h, 7].
+HOURLY_TEMP_LAGS = [1, 2, 3, 4, 5, 7, 24]
+
+
+def temp_lags_for(h: int) -> list[int]:
+    return [1, 24] if h == 1 else list(dict.fromkeys([1, h, 7]))
+
+
+DAY_FEATURES = ["month", "dayofyear", "sin_day", "cos_day", "sin_month", "cos_month", "season_summer",
+                "season_rainy", "temp_range", "temp_range_lag_1", "apparent_temp", "humidity_lag_1",
+                "temp_rolling_mean_7", "temp_rolling_std_7", "temp_rolling_mean_30", "temp_rolling_std_30"]
+
+
+def day_features(days: DataFrame, key: str = "station_id", ts: str = "date") -> DataFrame:
+    """Day-level features of hourly rollups, all in one Window operator per station.
+
+    Same-day aggregates stay; calendar and season columns (day of year over
+    365); diurnal range and its lag; the apparent temperature of the previous
+    row's means; humidity lag; trailing 7- and 30-row temperature mean and
+    spread; and every temperature lag in ``HOURLY_TEMP_LAGS``.
+    """
+    w = Window.partitionBy(key).orderBy(ts)
+    doy = F.dayofyear(ts)
+    month = F.month(ts)
+    two_pi = F.lit(2 * math.pi)
+    rng = F.col("temp_max") - F.col("temp_min")
+    t = F.lag("temp_mean", 1).over(w)
+    h = F.lag("humidity_mean", 1).over(w)
+    cols = [month.alias("month"), doy.alias("dayofyear"),
+            F.sin(two_pi * doy / 365).alias("sin_day"), F.cos(two_pi * doy / 365).alias("cos_day"),
+            F.sin(two_pi * (month - 1) / 12).alias("sin_month"), F.cos(two_pi * (month - 1) / 12).alias("cos_month"),
+            month.isin(3, 4, 5).cast("int").alias("season_summer"),
+            month.isin(6, 7, 8, 9, 10).cast("int").alias("season_rainy"),
+            rng.alias("temp_range"), F.lag(rng, 1).over(w).alias("temp_range_lag_1"),
+            (t + F.lit(0.5) * (h / 100 - F.lit(0.1)) * (t - 14)).alias("apparent_temp"),
+            h.alias("humidity_lag_1")]
+    for n in (7, 30):
+        frame = w.rowsBetween(-n, -1)
+        cols += [F.avg("temp_mean").over(frame).alias(f"temp_rolling_mean_{n}"),
+                 F.stddev_samp("temp_mean").over(frame).alias(f"temp_rolling_std_{n}")]
+    cols += [F.lag("temp_mean", k).over(w).alias(f"temp_lag_{k}") for k in HOURLY_TEMP_LAGS]
+    rollup = [c for c in DAILY_ROLLUP_COLUMNS if c != "n_hours"]
+    return days.select(key, ts, *rollup, *cols)

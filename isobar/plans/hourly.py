@@ -168,3 +168,55 @@ SELECT station_id, last_fetch, minutes,
             ELSE days || CASE WHEN days = 1 THEN ' day ago' ELSE ' days ago' END END AS label
 FROM d
 """
+
+
+def hourly_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-level features of current hourly rows per station, paired with the
+    stored daily temperature 1..5 calendar days later.
+
+    One row per station, feature date and horizon that has a target day.
+    Temperature lags a horizon does not use are null: [1, 24] rows for one day
+    ahead, else [1, h, 7].  The features are computed once and shared by the
+    five horizons.
+    """
+    feats = HO.day_features(hourly_days(spark, data_dir))
+    rollup = [c for c in HO.DAILY_ROLLUP_COLUMNS if c != "n_hours"]
+    lag_cols = [f"temp_lag_{k}" for k in HO.HOURLY_TEMP_LAGS]
+    targets = current_daily_rows_of(spark, data_dir, columns=["temp"])
+    pairs = HO.calendar_horizon_pairs(feats, targets, schema.HORIZONS, keep=rollup + HO.DAY_FEATURES + lag_cols)
+    masked = [F.when(F.col("horizon").isin(*[h for h in schema.HORIZONS if k in HO.temp_lags_for(h)]),
+                     F.col(f"temp_lag_{k}")).alias(f"temp_lag_{k}") for k in HO.HOURLY_TEMP_LAGS]
+    return pairs.select("station_id", "date", "horizon", "target_date", *rollup, *HO.DAY_FEATURES, *masked, "target")
+
+
+def _hourly_lag_mask_sql(k: int) -> str:
+    hs = [h for h in schema.HORIZONS if k in HO.temp_lags_for(h)]
+    cond = f"hz.horizon IN ({', '.join(map(str, hs))})" if hs else "false"
+    return f"CASE WHEN {cond} THEN f.temp_lag_{k} END AS temp_lag_{k}"
+
+
+_HW = "PARTITION BY station_id ORDER BY date"
+
+HOURLY_FEATURE_MATRIX_SQL = f"""
+WITH hd AS ({HOURLY_DAYS_SQL}), cur AS ({CURRENT_DAILY_SQL}),
+f AS (SELECT hd.*, month(date) AS month, dayofyear(date) AS dayofyear,
+             sin(2 * pi() * dayofyear(date) / 365) AS sin_day, cos(2 * pi() * dayofyear(date) / 365) AS cos_day,
+             sin(2 * pi() * (month(date) - 1) / 12) AS sin_month, cos(2 * pi() * (month(date) - 1) / 12) AS cos_month,
+             CAST(month(date) IN (3, 4, 5) AS INTEGER) AS season_summer,
+             CAST(month(date) IN (6, 7, 8, 9, 10) AS INTEGER) AS season_rainy,
+             temp_max - temp_min AS temp_range, lag(temp_max - temp_min) OVER ({_HW}) AS temp_range_lag_1,
+             lag(temp_mean) OVER ({_HW}) + 0.5 * (lag(humidity_mean) OVER ({_HW}) / 100 - 0.1)
+               * (lag(temp_mean) OVER ({_HW}) - 14) AS apparent_temp,
+             lag(humidity_mean) OVER ({_HW}) AS humidity_lag_1,
+             {", ".join(f"avg(temp_mean) OVER ({_HW} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) AS temp_rolling_mean_{n}, "
+                        f"stddev_samp(temp_mean) OVER ({_HW} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) AS temp_rolling_std_{n}"
+                        for n in (7, 30))},
+             {", ".join(f"lag(temp_mean, {k}) OVER ({_HW}) AS temp_lag_{k}" for k in HO.HOURLY_TEMP_LAGS)}
+      FROM hd),
+hz AS (SELECT CAST(unnest(range(1, 6)) AS INTEGER) AS horizon)
+SELECT f.station_id, f.date, hz.horizon, cur.datetime AS target_date,
+       {", ".join(f"f.{c}" for c in HO.DAILY_ROLLUP_COLUMNS if c != "n_hours")},
+       {", ".join(f"f.{c}" for c in HO.DAY_FEATURES)},
+       {", ".join(_hourly_lag_mask_sql(k) for k in HO.HOURLY_TEMP_LAGS)}, cur.temp AS target
+FROM f JOIN hz ON true JOIN cur ON cur.station_id = f.station_id AND cur.datetime = f.date + hz.horizon
+"""

@@ -26,6 +26,8 @@ CASES = [
     ("apparent_temperature", HR.apparent_temperature, HR.APPARENT_TEMPERATURE_SQL, ["station_id", "date"]),
     ("hourly_horizon_targets", HR.hourly_horizon_targets, HR.HOURLY_HORIZON_TARGETS_SQL,
      ["station_id", "date", "horizon"]),
+    ("hourly_feature_matrix", HR.hourly_feature_matrix, HR.HOURLY_FEATURE_MATRIX_SQL,
+     ["station_id", "date", "horizon"]),
     ("hourly_daily_reconcile", HR.hourly_daily_reconcile, HR.HOURLY_DAILY_RECONCILE_SQL, ["station_id", "date"]),
     ("compass_direction", HR.compass_direction, HR.COMPASS_DIRECTION_SQL, ["station_id", "datetime"]),
     ("sky_state", HR.sky_state, HR.SKY_STATE_SQL, ["station_id", "datetime"]),
