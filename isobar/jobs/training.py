@@ -236,22 +236,25 @@ def retrain_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     gates = (stations.join(trigger.select("station_id", "retrain", F.col("reason").alias("t_reason")), "station_id", "left")
              .join(quality.select("station_id", "valid", F.col("reason").alias("q_reason")), "station_id", "left")
              .join(new_rows, "station_id", "left").join(merged_rows, "station_id", "left"))
-    gate_rows = gates.collect()
-
-    def decide(g) -> tuple:
-        sid = g["station_id"]
-        new_n, merged_n = int(g["new_rows"] or 0), int(g["merged_rows"] or 0)
-        if not force and not g["retrain"]:
-            return (sid, "skipped", g["t_reason"] or "no_new_data", new_n, merged_n, None, None, None)
-        if not g["valid"]:
-            return (sid, "failed", g["q_reason"] or "empty", new_n, merged_n, None, None, None)
+    triggered = F.lit(True) if force else F.coalesce(F.col("retrain"), F.lit(False))
+    status = (F.when(~triggered, F.lit("skipped")).when(~F.coalesce(F.col("valid"), F.lit(False)), F.lit("failed"))
+              .otherwise(F.lit("train")))
+    reason = (F.when(~triggered, F.coalesce(F.col("t_reason"), F.lit("no_new_data")))
+              .when(~F.coalesce(F.col("valid"), F.lit(False)), F.coalesce(F.col("q_reason"), F.lit("empty"))))
+    decided = gates.select("station_id", status.alias("status"), reason.alias("reason"),
+                           F.coalesce("new_rows", F.lit(0)).cast("long").alias("new_rows"),
+                           F.coalesce("merged_rows", F.lit(0)).cast("long").alias("merged_rows"))
+    # Only the stations that train come to the driver: each needs its own fits.
+    eligible = [r["station_id"] for r in decided.where(F.col("status") == "train").select("station_id").collect()]
+
+    def train_station(sid) -> tuple:
         run_id = run_id_of(fp, str(sid))
         uri = MM.bundle_uri(str(sid), run_id)
         log_path = f"{warehouse_dir(spark)}/run_log/run_id={run_id}"
         if MM.bundle_complete(spark, uri) and exists(spark, log_path):
             test = spark.read.parquet(log_path).where(F.col("split") == "test").agg(
                 F.avg("mae"), F.avg("rmse"), F.avg("r2")).collect()[0]
-            return (sid, "success", None, new_n, merged_n, test[0], test[1], test[2])
+            return (sid, "success", None, test[0], test[1], test[2])
         try:
             station_rows = merged.where(F.col("station_id") == sid).select(
                 "station_id", "datetime", *MF.source_columns())
@@ -262,16 +265,20 @@ def retrain_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
             append_run_log(spark, run_id, [(run_id, sid, h, _ts(as_of), "success", split, n, mae, rmse, r2,
                                             f"{uri}/temp_lead_{h}", best.get(h))
                                            for h, split, n, mae, _mse, rmse, r2 in rows])
-            return (sid, "success", None, new_n, merged_n, *mean)
+            return (sid, "success", None, *mean)
         except Exception as exc:
             append_run_log(spark, run_id, [(run_id, sid, None, _ts(as_of), "error", None, None, None, None, None,
                                             None, json.dumps({"error": type(exc).__name__}))])
-            return (sid, "error", type(exc).__name__, new_n, merged_n, None, None, None)
+            return (sid, "error", type(exc).__name__, None, None, None)
 
     # Stations train concurrently from a bounded pool of driver threads; each
     # station's fits are themselves distributed Spark jobs.
     with ThreadPoolExecutor(max_workers=max(1, station_threads)) as pool:
-        results = list(pool.map(decide, gate_rows))
-    return spark.createDataFrame(results, "station_id BIGINT, status STRING, reason STRING, new_rows BIGINT, "
-                                          "merged_rows BIGINT, mean_test_mae DOUBLE, mean_test_rmse DOUBLE, "
-                                          "mean_test_r2 DOUBLE")
+        trained = list(pool.map(train_station, eligible))
+    outcome = spark.createDataFrame(trained, "station_id BIGINT, t_status STRING, t_reason STRING, "
+                                             "mean_test_mae DOUBLE, mean_test_rmse DOUBLE, mean_test_r2 DOUBLE")
+    joined = decided.join(outcome, "station_id", "left")
+    done = F.col("status") == "train"
+    return joined.select("station_id", F.when(done, F.col("t_status")).otherwise(F.col("status")).alias("status"),
+                         F.when(done, F.col("t_reason")).otherwise(F.col("reason")).alias("reason"),
+                         "new_rows", "merged_rows", "mean_test_mae", "mean_test_rmse", "mean_test_r2")
