@@ -94,13 +94,13 @@ def train_daily(spark: SparkSession, cur: DataFrame, uri: str, n_trials: int, se
     def one(h: int):
         label = f"temp_lead_{h}"
         params = best.get(h, dict(MM.GBT_DEFAULTS))
-        data = rows.where(F.col(label).isNotNull())
-        model, _ = MM.fit_one(data.where(F.col("split") == "train"), None, names, label, params, None)
-        return h, model, params, _metric_rows(model.transform(data), label, h)
+        data = MM.with_change(rows, label)
+        model, _ = MM.fit_one(data.where(F.col("split") == "train"), None, names, MM.DELTA, params, None)
+        return h, model, params, _metric_rows(MM.as_forecast(model.transform(data)), label, h)
 
     with ThreadPoolExecutor(max_workers=len(schema.HORIZONS)) as pool:
         fitted = list(pool.map(one, schema.HORIZONS))
-    manifest = {"features": names, "spec": spec.to_json(),
+    manifest = {"features": names, "spec": spec.to_json(), "target": MM.TARGET_KIND,
                 "horizons": {str(h): {"params": p} for h, _, p, _ in fitted}}
     MM.save_bundle(spark, uri, {h: m for h, m, _, _ in fitted}, manifest)
     metric_rows = [r for _, _, _, rs in fitted for r in rs]
