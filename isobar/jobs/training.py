@@ -125,9 +125,11 @@ def train_daily_models(spark: SparkSession, data_dir: str, n_trials: int = 35, s
     if not metrics.is_published(fp):
         rows, records, _ = train_daily(spark, current_for_models(spark, data_dir), uri, n_trials, seed, space)
         trials = spark.createDataFrame([(r["horizon"], r["trial"], r["params"], r["score"], r["best"], r["mae"],
-                                         r["rmse"], r["r2"]) for r in records],
+                                         r["rmse"], r["r2"], r["train_mae"], r["train_rmse"], r["train_r2"])
+                                        for r in records],
                                        "horizon INT, trial INT, params STRING, score DOUBLE, best BOOLEAN, "
-                                       "valid_mae DOUBLE, valid_rmse DOUBLE, valid_r2 DOUBLE")
+                                       "valid_mae DOUBLE, valid_rmse DOUBLE, valid_r2 DOUBLE, "
+                                       "train_mae DOUBLE, train_rmse DOUBLE, train_r2 DOUBLE")
         SnapshotTable(spark, f"{warehouse_dir(spark)}/trials/train_daily").publish(trials, fp)
         best = {r["horizon"]: r["params"] for r in records if r["best"]}
         log = [(run_id, None, h, _ts(as_of), "success", split, n, mae, rmse, r2, f"{uri}/temp_lead_{h}", best.get(h))

@@ -117,6 +117,9 @@ def test_cv_score_and_search(spark):
         best = [t for t in mine if t["best"]]
         assert len(best) == 1 and best[0]["score"] == min(t["score"] for t in mine)
         assert all(set(json.loads(t["params"])) >= {"n_estimators", "learning_rate", "max_depth"} for t in mine)
+    best = spark_rows(MO.best_trials(spark, d, n_trials=2, space=TINY_SPACE))
+    assert sorted(r["horizon"] for r in best) == [1, 2, 3, 4, 5]
+    assert all(r["train_mae"] is not None and r["valid_mae"] is not None for r in best)
 
 
 def test_candidates_are_seeded_and_in_range():
