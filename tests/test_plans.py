@@ -41,3 +41,16 @@ def test_window_features_share_one_sort(spark):
     plan = _plan(features.temp_window_features(spark, data_dir("sf0.001")))
     assert plan.count("Window [") == 2  # deduplication, then every feature column
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_covariate_windows_shuffle_wide_rows_once_by_station(spark):
+    plan = _plan(features.covariate_window_features(spark, data_dir("sf0.001")))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len(exchanges) == 2  # deduplication by (station, date), then wide rows by station
+    assert sum(1 for e in exchanges if e.startswith("station_id") and "datetime" not in e) == 1
+
+
+def test_history_summary_uses_the_window_partitioning(spark):
+    plan = _plan(history.history_stats(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
