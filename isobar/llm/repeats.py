@@ -16,13 +16,12 @@ from isobar.llm.common import stored, table, text_buffers
 LENGTH = 200
 #: Length of the strings at which suffixes are sampled.
 GRAM = 32
-SEGMENT_BYTES = 4_000_000
+SEGMENT_BYTES = 1_500_000
 #: Groups of more different regions are settled window by window instead of in one task.
 CROWD = 20_000
 
 _BYTE = np.random.default_rng(200).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = np.cumprod(np.concatenate([[np.uint64(1)], np.full(SEGMENT_BYTES * 2, _BASE, np.uint64)]))
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -34,7 +33,7 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the GRAM bytes from each position on, by doubling."""
     h, size = _BYTE[data], 1
     while size < GRAM:
-        h = h[:-size] * np.uint64(_POWERS[size]) + _mix(h[size:])
+        h = h[:-size] * _BASE + _mix(h[size:])
         size *= 2
     return _mix(h)
 
@@ -68,8 +67,9 @@ def sampled_regions(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]
     if not len(start):
         return none
     stop, anchor, text = last + LENGTH, anchor[start], text[start]
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * _POWERS[: len(data)], dtype=np.uint64)])
-    body = (sums[stop] - sums[start]) * _POWERS[len(data) - start]  # the same wherever the region starts
+    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(data), _BASE, np.uint64)]))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * powers[:-1], dtype=np.uint64)])
+    body = (sums[stop] - sums[start]) * powers[len(data) - start]  # the same wherever the region starts
     body = _mix(body * _inverse(len(data)) + (anchor - start).astype(np.uint64) * _BYTE[7] + (stop - start).astype(np.uint64))
     origin = ends[text]
     return {"gram": grams[anchor].view(np.int64), "body": body.view(np.int64), "text": text, "start": start - origin, "anchor": anchor - origin, "stop": stop - origin}
