@@ -14,7 +14,7 @@ from isobar.llm.common import blocks, in_training_part, labelled_sample, table,
 #: Documents the field is fitted on; a fixed bound, so that the fit costs the same at any scale.
 TRAINING_DOCS = 1500
 BUCKETS = 1 << 16
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 2_500_000
 UNDETERMINED = "und"
 
 _random = np.random.default_rng(20240501)

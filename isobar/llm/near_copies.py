@@ -20,7 +20,7 @@ SKETCH_WORDS = 8
 MAX_ODD_BITS = 125
 #: Rounds that compare every member of a band with one member only, before all remaining pairs.
 STAR_ROUNDS = 4
-BLOCK_BYTES = 3_000_000
+BLOCK_BYTES = 1_500_000
 
 _random = np.random.default_rng(160)
 _FLIP = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32)

@@ -20,7 +20,7 @@ THRESHOLD = 0.3
 #: Hashed character patterns, and all terms: five more count repeated words.
 PATTERNS = 2000
 TERMS = PATTERNS + 5
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_500_000
 
 #: Byte classes whose sequences tell prose from lists, symbols and shouting: letters by case,
 #: digits, blanks, line ends; every other ASCII character is a class of its own.
