@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ SKETCH_WORDS = 8
 #: Odd sketches of two documents at similarity 0.8 differ in 57 bits on average, with a deviation
 #: of about 11; pairs beyond this many bits are not worth an exact comparison.
 MAX_ODD_BITS = 125
-#: Rounds that compare every member of a band with one member only, before all remaining pairs.
-STAR_ROUNDS = 4
+#: Members of a group that one task compares with as many others.
+BLOCK = 512
 BLOCK_BYTES = 1_500_000
 
 _random = np.random.default_rng(160)
@@ -107,17 +108,55 @@ def _on_texts(function, width: int, kind: str) -> Column:
     return F.arrow_udf(run, kind)(F.col("text"))
 
 
-def _odd_bits(a: Column, b: Column) -> Column:
-    """Bits in which two odd sketches differ: an estimate of how many MinHash samples differ."""
-    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, SKETCH_WORDS)), F.bit_count(a[0].bitwiseXOR(b[0])))
+def link_sets(sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect all similar sets among `sets`, by their places in the list.
 
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", F.size("sa").alias("na"), F.size("sb").alias("nb"), F.size(F.array_intersect("sa", "sb")).alias("common"))
-    return both.where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
+    Sets that are already connected are not compared again, so a group of near copies of its
+    first member takes one comparison each.  A pair whose odd sketches differ in too many bits
+    has too few MinHash samples in common; the others are compared in full.
+    """
+    sizes = np.array([len(s) for s in sets])
+    begin = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    part, marked = np.arange(len(sets)), np.zeros(len(element), np.int32)
+    for x in range(len(sets)):
+        near = np.bitwise_count(sketches ^ sketches[x]).sum(axis=1, dtype=np.int64) <= MAX_ODD_BITS
+        if not (near & (part != part[x])).any():
+            continue
+        own = element[begin[x] : begin[x] + sizes[x]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[element], begin)
+        marked[own] = 0
+        similar = near & (100 * common >= percent * (sizes + sizes[x] - common))
+        for y in np.flatnonzero(similar):
+            if part[y] != part[x]:
+                part[part == part[y]] = part[x]
+                yield x, int(y)
+
+
+def _link_cells(percent: int):
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            cells = zip(*(batch.column(k).to_pylist() for k in ("centre", "low", "high", "node")))
+            shingles, sketches = batch.column("shingles"), batch.column("sketch")
+            for i, (centre, low, high, node) in enumerate(cells):
+                yield (centre, low, high), node, np.asarray(shingles[i].values).view(np.uint64), np.asarray(sketches[i].values).view(np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[int, int]] = []
+        for (centre, _, _), cell in groupby(rows(batches), key=lambda r: r[0]):
+            own = sorted(cell, key=lambda r: (r[1] != centre, r[1]))
+            if len(own) > 1:
+                found += [(own[x][1], own[y][1]) for x, y in link_sets([r[2] for r in own], np.stack([r[3] for r in own]), percent)]
+            if len(found) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], schema=schema)
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], schema=schema)
+
+    return run
 
 
 def group_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -129,48 +168,37 @@ def group_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     nothing.  Repeated rows of one doc_id share their result.
 
     Documents with equal sets are one class, and classes that share a MinHash band are
-    candidates.  Odd sketches sort out the hopeless ones, and full sets confirm the rest.  A
-    band of many classes is first compared with one of its members at a time, which joins most
-    of a group of near copies; then all pairs that are still in different components follow, so
-    no link between components is missed.
+    candidates.  Every band has a centre: its member that meets most others over all bands, such
+    as the original of many copies.  All members of a centre's bands form a group, so each
+    candidate pair is in one.  A group of more than BLOCK members is dealt out over tasks by
+    pairs of blocks; each task compares full sets and returns only the links that connect them.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     shape = "n long, s1 long, s2 long, bands array<long>, sketch array<long>"
     signed = stored(rows.select("doc_id", _on_texts(_signatures, width, shape).alias("x")).select("doc_id", "x.*"), "signatures")
-    classes = signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("s1", "s2").agg(F.min("doc_id").alias("node"))
-    classes = stored(classes, "classes")
-    lone = signed.select("doc_id", "s1", "s2", "bands", "sketch").join(classes.select("s1", "s2", F.col("node").alias("doc_id")), ["s1", "s2", "doc_id"], "left_semi")
-    heads = stored(lone.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "bands", "sketch"), "class-signatures")
+    usable = signed.where("n > 0 AND doc_id IS NOT NULL")
+    classes = stored(usable.groupBy("s1", "s2").agg(F.min("doc_id").alias("node")), "classes")
+    heads = signed.join(classes.withColumnRenamed("node", "doc_id"), ["s1", "s2", "doc_id"], "left_semi").dropDuplicates(["doc_id", "s1", "s2"])
+    heads = stored(heads.select(F.col("doc_id").alias("node"), "s1", "s2", "bands", "sketch"), "class-signatures")
+
     placed = heads.select("node", F.posexplode("bands").alias("band", "key")).select("node", F.xxhash64("band", "key").alias("key"))
-    shared = stored(placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-bands")
-    members = stored(placed.join(shared, "key").join(heads.select("node", "sketch"), "node"), "band-members")
-
-    nodes = stored(members.select("node").distinct(), "candidates")
-    chosen = rows.join(nodes, F.col("doc_id") == F.col("node"), "left_semi")
-    sets = stored(chosen.select(F.col("doc_id").alias("node"), _on_texts(_shingle_sets, width, "array<long>").alias("shingles")), "shingle-sets")
-
-    links = members.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
-    parts = members.select("node", F.col("node").alias("part")).distinct()
-    near = _odd_bits(F.col("x.sketch"), F.col("y.sketch")) <= MAX_ODD_BITS
-    for turn in range(STAR_ROUNDS + 1):
-        open_bands = stored(members.join(parts, "node", "left").select("key", "node", "sketch", F.coalesce("part", "node").alias("part")), "open-bands")
-        split = open_bands.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("centre"))
-        split = stored(split.where("low < high").select("key", "centre"), "split-bands")
-        if not split.head(1):
-            break
-        x = open_bands.join(split, "key").alias("x")
-        y = open_bands.alias("y")
-        apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & near
-        if turn < STAR_ROUNDS:
-            y = open_bands.join(split, "key").where("node = centre").alias("y")
-        else:
-            apart &= F.col("x.node") < F.col("y.node")
-        pairs = x.join(y, apart).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        found = stored(_confirmed(pairs, sets, percent), "near-copies")
-        if found.head(1):
-            links = links.union(found)
-            parts = stored(connected_components(links).select("node", F.col("component").alias("part")), "parts")
-    return _labelled(signed, classes, parts)
+    shared = stored(placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
+    members = stored(placed.join(shared, "key"), "band-members")
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("top")).select("key", F.col("top.node").alias("centre"))
+    groups = stored(members.join(centres, "key").select("centre", "node").distinct(), "groups")
+    blocks_of = groups.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = groups.join(blocks_of, "centre").withColumn("own", F.pmod(F.hash("node"), "blocks"))
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
+    cells = dealt.select("centre", "node", "own", F.explode(others).alias("other"))
+    cells = cells.select("centre", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    nodes = stored(groups.select("node").distinct().join(heads.select("node", "sketch"), "node"), "candidates")
+    chosen = rows.join(nodes, F.col("doc_id") == F.col("node"))
+    sets = stored(chosen.select("node", "sketch", _on_texts(_shingle_sets, width, "array<long>").alias("shingles")), "shingle-sets")
+    ordered = cells.join(sets, "node").repartition("centre", "low", "high").sortWithinPartitions("centre", "low", "high")
+    links = ordered.mapInArrow(_link_cells(percent), "a long, b long")
+    return _labelled(signed, classes, connected_components(links).select("node", F.col("component").alias("part")))
 
 
 def _labelled(signed: DataFrame, classes: DataFrame, parts: DataFrame) -> DataFrame:

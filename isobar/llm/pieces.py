@@ -15,7 +15,7 @@ from isobar.llm.common import blocks, table
 
 #: SentencePiece's mark for a blank, which starts a word.
 MARK = "▁"
-BLOCK_BYTES = 40_000_000
+BLOCK_BYTES = 20_000_000
 
 
 class PieceCodec:
@@ -40,12 +40,16 @@ class PieceCodec:
         order = sorted(pieces, key=lambda i: -self.processor.get_score(i))
         self.rank = {pieces[i]: n for n, i in enumerate((i for i in order if len(pieces[i]) > 1), 1)}
         self.ids = {p: i for i, p in pieces.items()}
-        self.longest = max(map(len, self.ids), default=1)
         self.halves: dict[str, tuple[str, str]] = {}
         for piece in sorted(self.rank, key=self.rank.get):
             parts = self._merge(piece)
             if len(parts) == 2:
                 self.halves[piece] = (parts[0], parts[1])
+        tails: dict[str, set[int]] = {}
+        for piece in self.halves:
+            tails.setdefault(piece[-2:], set()).add(len(piece))
+        #: Lengths, longest first, of the pieces that end in two given characters.
+        self.tails = {tail: tuple(sorted(sizes, reverse=True)) for tail, sizes in tails.items()}
         self.joint: dict[tuple[str, str], bool] = {}
         self.surface = [b"" for _ in range(size)]
         for i, piece in pieces.items():
@@ -100,15 +104,17 @@ class PieceCodec:
         found: list[list[int]] = [[]] * len(words)
         last: list[str] = [""]
         before = ""
-        ids, halves, longest, apart, joint = self.ids, self.halves, self.longest, self._apart, self.joint
+        ids, halves, tails, apart, joint = self.ids, self.halves, self.tails, self._apart, self.joint
         for w in order:
             word = words[w]
-            shared = len(os.path.commonprefix((before, word)))
+            shared, size = 0, min(len(before), len(word))
+            while shared < size and before[shared] == word[shared]:
+                shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end - 1):
-                    piece = word[start:end]
-                    if piece in halves:
+                for size in tails.get(word[max(end - 2, 0) : end], ()):
+                    start = end - size
+                    if start >= 0 and (piece := word[start:end]) in halves:
                         if start == 0:
                             break
                         fits = joint.get((last[start], piece))
@@ -195,6 +201,13 @@ class PieceCodec:
         return pa.array(texts, pa.string())
 
 
+    def encode_checked(self, texts: pa.Array) -> pa.StructArray:
+        """Piece ids of each text, and whether decoding them gives the text back."""
+        ids = self.encode(texts)
+        same = pc.equal(self.decode(ids), pc.fill_null(texts, "").cast(pa.string()))
+        return pa.StructArray.from_arrays([ids, same], ["piece_ids", "round_trip"])
+
+
 def _column(docs: DataFrame, model: str, name: str, into: str, kind: str, method: str) -> DataFrame:
     with open(model, "rb") as f:
         content = f.read()
@@ -227,9 +240,8 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     `model` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model)
-    same = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip")
-    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), same, "piece_ids")
+    coded = _column(docs.select("doc_id", "text"), model, "text", "coded", "piece_ids array<int>, round_trip boolean", "encode_checked")
+    return coded.select("doc_id", F.size("coded.piece_ids").cast("long").alias("n_pieces"), "coded.round_trip", "coded.piece_ids")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from isobar.llm.common import blocks, table
 #: Texts of more characters than this are encoded in overlapping chunks of this size.
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-BLOCK_BYTES = 40_000_000
+BLOCK_BYTES = 20_000_000
 #: Token limit of the documents query.
 CONTEXT_TOKENS = 1024
 
