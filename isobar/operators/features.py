@@ -138,5 +138,12 @@ def indicator_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def one_hot(vocabulary: list[tuple[str, str, str]]) -> list[Column]:
-    """0/1 indicator columns from (column, category, indicator) triples; unseen values give 0."""
-    return [F.col(c).eqNullSafe(F.lit(v)).cast("double").alias(name) for c, v, name in vocabulary]
+    """0/1 indicator columns from (column, category, indicator) triples; unseen values give 0.
+
+    Categories that differ only in case or punctuation yield one indicator, set for all of them.
+    """
+    categories: dict[tuple[str, str], list[str]] = {}
+    for c, v, name in vocabulary:
+        categories.setdefault((c, name), []).append(v)
+    return [F.coalesce(F.col(c).isin(values), F.lit(False)).cast("double").alias(name)
+            for (c, name), values in categories.items()]

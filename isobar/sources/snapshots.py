@@ -69,7 +69,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 # Version of the layout of everything written under the warehouse; part of
 # every fingerprint, so outputs of an older layout are never reused.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None = None) -> str:
@@ -81,7 +81,9 @@ def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None
         if not fs.exists(p):
             parts.append((path, None))
             continue
-        for st in fs.listStatus(p):
+        files = fs.listFiles(p, True)  # at any depth: tables may be partitioned into folders
+        while files.hasNext():
+            st = files.next()
             parts.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
     blob = json.dumps({"inputs": sorted(map(str, parts)), "params": params or {}, "layout": LAYOUT_VERSION},
                       sort_keys=True, default=str)

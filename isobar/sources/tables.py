@@ -19,7 +19,7 @@ CSV_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
                     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-TABLES = ("stations", "daily_obs", "hourly_obs", "landed_files", "model_runs", "explain_requests")
+TABLES = ("stations", "daily_obs", "hourly_obs", "landed_files", "model_runs", "model_trees", "explain_requests")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,6 +51,10 @@ def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_runs")
 
 
+def model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_trees")
+
+
 def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "explain_requests")
 
