@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers stay alive between tasks and jobs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
+def on_arrays(make: Callable[[], Callable[..., pa.Array]], kind: str) -> Callable[..., Column]:
+    """Column function of type `kind` from a function on Arrow arrays, which `make` sets up once per task."""
+
+    def run(batches: Iterator) -> Iterator[pa.Array]:
+        function = make()
+        for batch in batches:
+            yield function(*batch) if isinstance(batch, tuple) else function(batch)
+        del function, batches
+        release_memory()
+
+    def apply(*columns: Column) -> Column:
+        given = pa.Array if len(columns) == 1 else tuple[(pa.Array,) * len(columns)]
+        run.__annotations__ = {"batches": Iterator[given], "return": Iterator[pa.Array]}
+        return F.arrow_udf(run, kind)(*columns)
+
+    return apply
+
+
 def in_training_part(doc_id: Column) -> Column:
     """True for the four fifths of documents that classifiers may learn from."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 != 0

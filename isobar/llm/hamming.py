@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,32 +10,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.column import Column
 
-from isobar.llm.common import stored, table
+from isobar.llm.common import on_arrays, stored, table
 
 BITS = 64
 NEIGHBOURS = 10
 
 
-def _codes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for column in columns:
-        codes: list[int | None] = []
-        for vector in column.to_pylist():
-            x = np.array([np.nan if v is None else v for v in vector or []], np.float64)
-            if not len(x) or not np.isfinite(x).all() or not x.any():
-                codes.append(None)
-                continue
-            planes = _planes(len(x))
-            codes.append(int(np.packbits(x @ planes > 0, bitorder="little").view(np.int64)[0]))
-        yield pa.array(codes, pa.int64())
-
-
-_made: dict[int, np.ndarray] = {}
-
-
-def _planes(dim: int) -> np.ndarray:
-    if dim not in _made:
-        _made[dim] = np.linalg.qr(np.random.default_rng([8, dim]).standard_normal((max(dim, BITS), BITS)))[0][:dim]
-    return _made[dim]
+def _codes(column: pa.Array) -> pa.Array:
+    codes: list[int | None] = []
+    planes: dict[int, np.ndarray] = {}
+    for vector in column.to_pylist():
+        x = np.array([np.nan if v is None else v for v in vector or []], np.float64)
+        if not len(x) or not np.isfinite(x).all() or not x.any():
+            codes.append(None)
+            continue
+        if len(x) not in planes:
+            planes[len(x)] = np.linalg.qr(np.random.default_rng([8, len(x)]).standard_normal((max(len(x), BITS), BITS)))[0][: len(x)]
+        codes.append(int(np.packbits(x @ planes[len(x)] > 0, bitorder="little").view(np.int64)[0]))
+    return pa.array(codes, pa.int64())
 
 
 def binary_codes(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -44,8 +35,7 @@ def binary_codes(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
 
     Vectors that are null, empty, zero or not finite have no direction and are left out.
     """
-    _codes.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    coded = vectors.select(F.col(vec_id).alias("id"), F.arrow_udf(_codes, "long")(F.col(embedding)).alias("code"))
+    coded = vectors.select(F.col(vec_id).alias("id"), on_arrays(lambda: _codes, "long")(F.col(embedding)).alias("code"))
     return coded.where("id IS NOT NULL AND code IS NOT NULL")
 
 

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from isobar.llm.common import blocks, in_training_part, labelled_sample, table, text_buffers, word_bounds
+from isobar.llm.common import blocks, in_training_part, labelled_sample, on_arrays, table, text_buffers, word_bounds
 
 #: Documents the field is fitted on; a fixed bound, so that the fit costs the same at any scale.
 TRAINING_DOCS = 1500
 BUCKETS = 1 << 16
-BLOCK_BYTES = 2_500_000
+BLOCK_BYTES = 2_000_000
 UNDETERMINED = "und"
 
 _random = np.random.default_rng(20240501)
@@ -48,9 +47,9 @@ class Words:
         low[(data >= 9) & (data <= 13)] = 32
         size = stop - start
         gram_start = np.concatenate([[0], np.cumsum(size)[:-1]]) if len(size) else np.zeros(0, np.int64)
-        at = np.repeat(start - gram_start, size) + np.arange(size.sum())
-        place = np.arange(len(at)) - np.repeat(gram_start, size)
-        padded = np.concatenate([[32], low, [32]]).astype(np.int64)
+        place = np.arange(size.sum(), dtype=np.int32) - np.repeat(gram_start.astype(np.int32), size)
+        at = np.repeat(start.astype(np.int32), size) + place
+        padded = np.concatenate([[32], low, [32]]).astype(np.uint8)
         before, here, after = padded[at], padded[at + 1], padded[at + 2]
         before[place == 0] = 32
         after[np.cumsum(size) - 1] = 32
@@ -60,7 +59,7 @@ class Words:
             return cls(start, text, none, np.zeros((0, 3), np.int32), none.astype(np.int32), none)
         whole = np.add.reduceat(mark * _PLACE[place & 63], gram_start)
         head = np.add.reduceat(np.where(place < 3, mark * _PLACE[place & 3], np.uint64(0)), gram_start)
-        behind = np.repeat(size, size) - 1 - place
+        behind = np.repeat(size.astype(np.int32), size) - 1 - place
         tail = np.add.reduceat(np.where(behind < 3, mark * _PLACE[16 + (behind & 3)], np.uint64(0)), gram_start)
         kinds = np.stack([_bucket(whole), _bucket(head + np.uint64(1)), _bucket(tail + np.uint64(2))], axis=1)
         grams = _bucket((before.astype(np.uint64) << np.uint64(16)) | (here.astype(np.uint64) << np.uint64(8)) | after.astype(np.uint64))
@@ -202,12 +201,8 @@ def identify(docs: DataFrame, field: LanguageField, text: str = "text", into: st
     its parts.  A null text, or one without any letter, is `und` with score 0.  Other columns
     pass through, and a text's result does not depend on its row.
     """
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            yield field.predict(texts)
-
-    run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return docs.withColumn(into, F.arrow_udf(run, "lang_pred string, score double")(F.col(f"`{text}`")))
+    predict = on_arrays(lambda: field.predict, "lang_pred string, score double")
+    return docs.withColumn(into, predict(F.col(f"`{text}`")))
 
 
 def learn_languages(docs: DataFrame, size: int = TRAINING_DOCS) -> LanguageField:

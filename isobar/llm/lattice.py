@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.column import Column
 
-from isobar.llm.common import stored, table
+from isobar.llm.common import on_arrays, stored, table
 from isobar.llm.components import connected_components
 
 TABLES = 10
@@ -81,20 +80,19 @@ def lattice_cells(vectors: np.ndarray, seed: int = 3) -> np.ndarray:
     return found
 
 
-def _cells(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for column in columns:
-        sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
-        flat = pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(np.float64)
-        begin = np.concatenate([[0], np.cumsum(sizes)[:-1]]) if len(sizes) else sizes
-        cells = np.empty((len(sizes), TABLES * (1 + PROBES)), np.int64)
-        for dim in np.unique(sizes):
-            rows = np.flatnonzero(sizes == dim)
-            for i in range(0, len(rows), 2000):
-                some = rows[i : i + 2000]
-                vectors = flat[begin[some][:, None] + np.arange(dim)]
-                cells[some] = lattice_cells(vectors).reshape(len(some), -1).view(np.int64)
-        offsets = np.arange(len(sizes) + 1, dtype=np.int32) * cells.shape[1]
-        yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(cells.ravel()))
+def _cells(column: pa.Array) -> pa.ListArray:
+    sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    flat = pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(np.float64)
+    begin = np.concatenate([[0], np.cumsum(sizes)[:-1]]) if len(sizes) else sizes
+    cells = np.empty((len(sizes), TABLES * (1 + PROBES)), np.int64)
+    for dim in np.unique(sizes):
+        rows = np.flatnonzero(sizes == dim)
+        for i in range(0, len(rows), 2000):
+            some = rows[i : i + 2000]
+            vectors = flat[begin[some][:, None] + np.arange(dim)]
+            cells[some] = lattice_cells(vectors).reshape(len(some), -1).view(np.int64)
+    offsets = np.arange(len(sizes) + 1, dtype=np.int32) * cells.shape[1]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(cells.ravel()))
 
 
 def _cosine(a: Column, b: Column) -> Column:
@@ -123,8 +121,7 @@ def link_vectors(
     usable = rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.coalesce(fit, F.lit(False)))
     classes = stored(usable.groupBy("label", "v").agg(F.count("*").alias("copies"), F.min("vec_id").alias("id")), "vector-classes")
 
-    _cells.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    hashed = classes.select("id", "label", F.size("v").alias("dim"), F.arrow_udf(_cells, "array<long>")("v").alias("cells"))
+    hashed = classes.select("id", "label", F.size("v").alias("dim"), on_arrays(lambda: _cells, "array<long>")(F.col("v")).alias("cells"))
     placed = stored(hashed.select("id", "label", "dim", F.posexplode("cells").alias("place", "cell")), "lattice-cells")
     keys = ["label", "dim", "table", "cell"]
     placed = placed.select("id", "label", "dim", F.floor(F.col("place") / (1 + PROBES)).alias("table"), "cell", (F.col("place") % (1 + PROBES) == 0).alias("home"))

@@ -8,9 +8,8 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.column import Column
 
-from isobar.llm.common import blocks, stored, table, text_buffers, word_bounds
+from isobar.llm.common import blocks, on_arrays, release_memory, stored, table, text_buffers, word_bounds
 from isobar.llm.components import connected_components
 
 #: Two documents at the default similarity of 0.8 share none of 32 bands of 5 with a chance of 3 in a million.
@@ -99,15 +98,6 @@ def _shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(values).view(np.int64)))
 
 
-def _on_texts(function, width: int, kind: str) -> Column:
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            yield function(texts, width)
-
-    run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, kind)(F.col("text"))
-
-
 def link_sets(sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect all similar sets among `sets`, by their places in the list.
 
@@ -155,6 +145,7 @@ def _link_cells(percent: int):
                 found = []
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], schema=schema)
+        release_memory()
 
     return run
 
@@ -175,7 +166,7 @@ def group_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     shape = "n long, s1 long, s2 long, bands array<long>, sketch array<long>"
-    signed = stored(rows.select("doc_id", _on_texts(_signatures, width, shape).alias("x")).select("doc_id", "x.*"), "signatures")
+    signed = stored(rows.select("doc_id", on_arrays(lambda: lambda texts: _signatures(texts, width), shape)(F.col("text")).alias("x")).select("doc_id", "x.*"), "signatures")
     usable = signed.where("n > 0 AND doc_id IS NOT NULL")
     classes = stored(usable.groupBy("s1", "s2").agg(F.min("doc_id").alias("node")), "classes")
     heads = signed.join(classes.withColumnRenamed("node", "doc_id"), ["s1", "s2", "doc_id"], "left_semi").dropDuplicates(["doc_id", "s1", "s2"])
@@ -195,7 +186,7 @@ def group_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
 
     nodes = stored(groups.select("node").distinct().join(heads.select("node", "sketch"), "node"), "candidates")
     chosen = rows.join(nodes, F.col("doc_id") == F.col("node"))
-    sets = stored(chosen.select("node", "sketch", _on_texts(_shingle_sets, width, "array<long>").alias("shingles")), "shingle-sets")
+    sets = stored(chosen.select("node", "sketch", on_arrays(lambda: lambda texts: _shingle_sets(texts, width), "array<long>")(F.col("text")).alias("shingles")), "shingle-sets")
     ordered = cells.join(sets, "node").repartition("centre", "low", "high").sortWithinPartitions("centre", "low", "high")
     links = ordered.mapInArrow(_link_cells(percent), "a long, b long")
     return _labelled(signed, classes, connected_components(links).select("node", F.col("component").alias("part")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
-from isobar.llm.common import blocks, table
+from isobar.llm.common import blocks, on_arrays, table
 
 #: SentencePiece's mark for a blank, which starts a word.
 MARK = "▁"
@@ -211,14 +210,7 @@ class PieceCodec:
 def _column(docs: DataFrame, model: str, name: str, into: str, kind: str, method: str) -> DataFrame:
     with open(model, "rb") as f:
         content = f.read()
-
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = PieceCodec(content)
-        for values in columns:
-            yield getattr(codec, method)(values)
-
-    run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return docs.withColumn(into, F.arrow_udf(run, kind)(F.col(f"`{name}`")))
+    return docs.withColumn(into, on_arrays(lambda: getattr(PieceCodec(content), method), kind)(F.col(f"`{name}`")))
 
 
 def encode_pieces(docs: DataFrame, model: str, text: str = "text", into: str = "piece_ids") -> DataFrame:

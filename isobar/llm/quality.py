@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from isobar.llm.common import blocks, in_training_part, labelled_sample, table, text_buffers, word_bounds
+from isobar.llm.common import blocks, in_training_part, labelled_sample, on_arrays, table, text_buffers, word_bounds
 
 #: Labelled documents kept as neighbours: the bound on what every task receives.
 LABELLED_DOCS = 4000
@@ -122,13 +121,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", into
 
     Each text is compared with every labelled vector, in blocks.  Other columns pass through.
     """
-
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
-            yield pa.array(model.score(texts), pa.float64())
-
-    run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return docs.withColumn(into, F.arrow_udf(run, "double")(F.col(f"`{text}`")))
+    score = on_arrays(lambda: lambda texts: pa.array(model.score(texts), pa.float64()), "double")
+    return docs.withColumn(into, score(F.col(f"`{text}`")))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, size: int = LABELLED_DOCS) -> QualityModel:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from isobar.llm.common import stored, table, text_buffers
+from isobar.llm.common import on_arrays, release_memory, stored, table, text_buffers
 
 #: Length in bytes from which a repeated string counts.
 LENGTH = 200
@@ -104,6 +104,7 @@ def _find_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [pa.array(r["gram"]), pa.array(r["body"]), batch.column("doc").take(rows), batch.column("tag").take(rows), *place],
                 ["gram", "body", "doc", "tag", "start", "anchor", "stop"],
             )
+    release_memory()
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -185,6 +186,7 @@ def _scan_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch()
             found = []
     yield batch()
+    release_memory()
 
 
 def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,23 +255,22 @@ def _merge(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut_spans(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _cut_spans(texts: pa.Array, spans: pa.Array, whole: pa.Array) -> pa.StructArray:
     """Merged spans of each text and what remains of it, on request without parts of characters."""
     kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-    for texts, spans, whole in columns:
-        removed, kept = [], []
-        for i in range(len(texts)):
-            text, own = texts[i].as_py(), spans[i].as_py()
-            data = (text or "").encode()
-            merged = _merge([s["start"] for s in own], [s["stop"] for s in own]) if own else []
-            parts, at = [], 0
-            for start, stop in merged:
-                parts.append(data[at:start])
-                at = stop
-            removed.append([{"start": a, "stop": b} for a, b in merged])
-            rest = b"".join([*parts, data[at:]])
-            kept.append(rest.decode("utf-8", "ignore").encode() if whole[i].as_py() else rest)
-        yield pa.StructArray.from_arrays([pa.array(removed, kind), pa.array(kept, pa.binary())], ["removed", "kept"])
+    removed, kept = [], []
+    for i in range(len(texts)):
+        text, own = texts[i].as_py(), spans[i].as_py()
+        data = (text or "").encode()
+        merged = _merge([s["start"] for s in own], [s["stop"] for s in own]) if own else []
+        parts, at = [], 0
+        for start, stop in merged:
+            parts.append(data[at:start])
+            at = stop
+        removed.append([{"start": a, "stop": b} for a, b in merged])
+        rest = b"".join([*parts, data[at:]])
+        kept.append(rest.decode("utf-8", "ignore").encode() if whole[i].as_py() else rest)
+    return pa.StructArray.from_arrays([pa.array(removed, kind), pa.array(kept, pa.binary())], ["removed", "kept"])
 
 
 def cut_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", into: str = "repeats", whole_characters: bool = False, crowd: int = CROWD) -> DataFrame:
@@ -286,8 +287,7 @@ def cut_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     keyed = docs.select(key.alias("doc"), F.hash(f"`{text}`").alias("tag"), F.col(f"`{text}`").alias("text"), rest.alias("row"))
     spans = repeated_spans(keyed.select("doc", "tag", "text"), crowd)
     own = spans.groupBy("doc", "tag").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    _cut_spans.__annotations__ = {"columns": Iterator[tuple[pa.Array, pa.Array, pa.Array]], "return": Iterator[pa.Array]}
-    cut = F.arrow_udf(_cut_spans, "removed array<struct<start:long,stop:long>>, kept binary")(F.col("text"), F.col("spans"), F.lit(whole_characters))
+    cut = on_arrays(lambda: _cut_spans, "removed array<struct<start:long,stop:long>>, kept binary")(F.col("text"), F.col("spans"), F.lit(whole_characters))
     columns = [F.col("text").alias(text) if c == text else F.col(f"row.`{c}`") for c in docs.columns]
     return keyed.join(own, ["doc", "tag"], "left").select(*columns, cut.alias(into))
 

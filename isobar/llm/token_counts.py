@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from isobar.llm.common import blocks, table
+from isobar.llm.common import blocks, on_arrays, table
 
 #: Texts of more characters than this are encoded in overlapping chunks of this size.
 CHUNK_CHARS = 32_768
@@ -119,14 +118,12 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", into: str
     with open(vocabulary, "rb") as f:
         content = f.read()
 
-    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def counter():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        counter = TokenCounter(content)
-        for texts in columns:
-            yield pa.array(counter.count(texts), pa.int64())
+        own = TokenCounter(content)
+        return lambda texts: pa.array(own.count(texts), pa.int64())
 
-    run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return docs.withColumn(into, F.arrow_udf(run, "long")(F.col(f"`{text}`")))
+    return docs.withColumn(into, on_arrays(counter, "long")(F.col(f"`{text}`")))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
