@@ -90,8 +90,9 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
             changed = changed.when(F.col("s.segment").isin(here), F.lit(_flips(width, radius)))
         probes = parts.select("query_id", "query", F.col("s.segment").alias("segment"), F.col("s.value").alias("start"), F.explode(changed).alias("flip"))
         probes = probes.select("query_id", "query", "segment", F.col("start").bitwiseXOR(F.col("flip")).alias("value"))
-        hits = probes.join(buckets, ["segment", "value"]).select("query_id", "query", "code").distinct()
-        near = hits.join(index, "code").select("query_id", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), F.explode("ids").alias("id"))
+        # Exploded rows look few to the planner; merge joins keep it from broadcasting them.
+        hits = probes.hint("merge").join(buckets, ["segment", "value"]).select("query_id", "query", "code").distinct()
+        near = hits.hint("merge").join(index, "code").select("query_id", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), F.explode("ids").alias("id"))
         near = near.where("id != query_id")
         near = (near if met is None else near.union(met)).distinct()
         ranked = stored(near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "neighbours")
