@@ -57,6 +57,21 @@ def on_arrays(make: Callable[[], Callable[..., pa.Array]], kind: str) -> Callabl
     return apply
 
 
+def vector_blocks(vectors: pa.Array, max_rows: int = 2000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and values of vectors of one length at a time, a null component as NaN.
+
+    Null and empty vectors are left out.
+    """
+    sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).astype(np.float64)
+    begin = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes[sizes > 0]):
+        rows = np.flatnonzero(sizes == size)
+        for i in range(0, len(rows), max_rows):
+            some = rows[i : i + max_rows]
+            yield some, flat[begin[some][:, None] + np.arange(size)]
+
+
 def in_training_part(doc_id: Column) -> Column:
     """True for the four fifths of documents that classifiers may learn from."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 != 0

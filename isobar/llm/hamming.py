@@ -6,28 +6,27 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.column import Column
 
-from isobar.llm.common import on_arrays, stored, table
+from isobar.llm.common import on_arrays, stored, table, vector_blocks
 
 BITS = 64
 NEIGHBOURS = 10
 
 
 def _codes(column: pa.Array) -> pa.Array:
-    codes: list[int | None] = []
+    codes = np.zeros(len(column), np.int64)
+    known = np.zeros(len(column), bool)
     planes: dict[int, np.ndarray] = {}
-    for vector in column.to_pylist():
-        x = np.array([np.nan if v is None else v for v in vector or []], np.float64)
-        if not len(x) or not np.isfinite(x).all() or not x.any():
-            codes.append(None)
-            continue
-        if len(x) not in planes:
-            planes[len(x)] = np.linalg.qr(np.random.default_rng([8, len(x)]).standard_normal((max(len(x), BITS), BITS)))[0][: len(x)]
-        codes.append(int(np.packbits(x @ planes[len(x)] > 0, bitorder="little").view(np.int64)[0]))
-    return pa.array(codes, pa.int64())
+    for rows, x in vector_blocks(column):
+        dim = x.shape[1]
+        if dim not in planes:
+            planes[dim] = np.linalg.qr(np.random.default_rng([8, dim]).standard_normal((max(dim, BITS), BITS)))[0][:dim]
+        known[rows] = np.isfinite(x).all(axis=1) & x.any(axis=1)
+        side = np.where(known[rows][:, None], x, 0.0) @ planes[dim] > 0
+        codes[rows] = np.packbits(side, axis=1, bitorder="little").view(np.int64)[:, 0]
+    return pa.array(codes, mask=~known)
 
 
 def binary_codes(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -39,14 +38,14 @@ def binary_codes(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     return coded.where("id IS NOT NULL AND code IS NOT NULL")
 
 
-def _segments(code: Column, widths: list[int]) -> Column:
-    """The code cut into parts of the given widths, as (segment, value)."""
+def _segment_parts(code: Column, widths: list[int]) -> list[Column]:
+    """The code cut into parts of the given widths, each a struct of segment and value."""
     parts, shift = [], 0
     for n, width in enumerate(widths):
         value = F.shiftrightunsigned(code, shift).bitwiseAND(F.lit((1 << width) - 1))
         parts.append(F.struct(F.lit(n).alias("segment"), value.alias("value")))
         shift += width
-    return F.array(*parts)
+    return parts
 
 
 def _flips(width: int, radius: int) -> np.ndarray:
@@ -62,7 +61,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
     """The k nearest other rows of `codes` for each row of `queries`, by Hamming distance, ties by id.
 
     Both have long columns `id` and `code`.  Returns query_id, rank, id, distance; a query gets
-    fewer rows only when `codes` has fewer others.  Repeated rows of an id count once.
+    fewer rows only when `codes` has fewer others.  An id counts once, with its smallest code.
 
     Codes are cut into segments of about log2(n) bits.  In round r every segment of an open
     query is looked up with exactly r bits changed.  After it, each code within m(r + 1) - 1 of
@@ -70,20 +69,20 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
     A query closes once its kth distance is within that bound, so its answer is proven exact.
     """
     # Of equal codes only the k + 1 smallest ids can be answers.
-    first = codes.distinct().withColumn("n", F.row_number().over(Window.partitionBy("code").orderBy("id"))).where(F.col("n") <= k + 1)
+    first = codes.groupBy("id").agg(F.min("code").alias("code")).withColumn("n", F.row_number().over(Window.partitionBy("code").orderBy("id"))).where(F.col("n") <= k + 1)
     index = stored(first.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")), "codes")
     total = index.count()
     m = max(2, min(8, round(BITS / max(8.0, math.log2(max(total, 2))))))
     widths = [BITS // m + (i < BITS % m) for i in range(m)]
-    buckets = stored(index.select("code", F.explode(_segments(F.col("code"), widths)).alias("s")).select("s.segment", "s.value", "code"), "code-segments")
-    open_queries = stored(queries.distinct().select(F.col("id").alias("query_id"), F.col("code").alias("query")), "queries")
+    buckets = stored(index.select("code", F.col("ids")[0].alias("first_id"), F.explode(F.array(*_segment_parts(F.col("code"), widths))).alias("s")).select("s.segment", "s.value", "code", "first_id"), "code-segments")
+    open_queries = stored(queries.groupBy(F.col("id").alias("query_id")).agg(F.min("code").alias("query")), "queries")
     answers: list[DataFrame] = []
     met: DataFrame | None = None
     best = Window.partitionBy("query_id").orderBy("distance", "id")
     for radius in range(max(widths) + 1):
         if not total or not open_queries.head(1):
             break
-        parts = open_queries.select("query_id", "query", F.explode(_segments(F.col("query"), widths)).alias("s"))
+        parts = open_queries.select("query_id", "query", F.explode(F.array(*_segment_parts(F.col("query"), widths))).alias("s"))
         changed = F.when(F.lit(False), F.array().cast("array<long>"))
         for width in sorted(set(widths)):
             here = [n for n, w in enumerate(widths) if w == width]
@@ -91,10 +90,19 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
         probes = parts.select("query_id", "query", F.col("s.segment").alias("segment"), F.col("s.value").alias("start"), F.explode(changed).alias("flip"))
         probes = probes.select("query_id", "query", "segment", F.col("start").bitwiseXOR(F.col("flip")).alias("value"))
         # Exploded rows look few to the planner; merge joins keep it from broadcasting them.
-        hits = probes.hint("merge").join(buckets, ["segment", "value"]).select("query_id", "query", "code").distinct()
-        near = hits.hint("merge").join(index, "code").select("query_id", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), F.explode("ids").alias("id"))
+        hits = probes.hint("merge").join(buckets, ["segment", "value"])
+        change = F.col("query").bitwiseXOR(F.col("code"))
+        # A code shows up in every segment that differs in r bits or fewer; count it where it is met first.
+        parted = [F.bit_count(p["value"]) for p in _segment_parts(change, widths)]
+        order = F.least(*[F.struct(bits.alias("bits"), F.lit(n).alias("segment")) for n, bits in enumerate(parted)])
+        hits = hits.where((order["bits"] == radius) & (order["segment"] == F.col("segment")))
+        hits = hits.select("query_id", "code", "first_id", F.bit_count(change).alias("distance"))
+        # Every code brings an id, one of them the query's own: more than k + 1 codes are never needed.
+        closest = Window.partitionBy("query_id").orderBy("distance", "first_id")
+        hits = hits.withColumn("n", F.row_number().over(closest)).where(F.col("n") <= k + 1)
+        near = hits.hint("merge").join(index, "code").select("query_id", "distance", F.explode("ids").alias("id"))
         near = near.where("id != query_id")
-        near = (near if met is None else near.union(met)).distinct()
+        near = near if met is None else near.union(met)
         ranked = stored(near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "neighbours")
         bound = m * (radius + 1) - 1 if radius < max(widths) else BITS
         closed = ranked.groupBy("query_id").agg(F.count("*").alias("n"), F.max("distance").alias("worst")).where((F.col("n") >= k) & (F.col("worst") <= bound))

@@ -6,11 +6,10 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.column import Column
 
-from isobar.llm.common import on_arrays, stored, table
+from isobar.llm.common import on_arrays, stored, table, vector_blocks
 from isobar.llm.components import connected_components
 
 TABLES = 10
@@ -81,17 +80,10 @@ def lattice_cells(vectors: np.ndarray, seed: int = 3) -> np.ndarray:
 
 
 def _cells(column: pa.Array) -> pa.ListArray:
-    sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
-    flat = pc.list_flatten(column).to_numpy(zero_copy_only=False).astype(np.float64)
-    begin = np.concatenate([[0], np.cumsum(sizes)[:-1]]) if len(sizes) else sizes
-    cells = np.empty((len(sizes), TABLES * (1 + PROBES)), np.int64)
-    for dim in np.unique(sizes):
-        rows = np.flatnonzero(sizes == dim)
-        for i in range(0, len(rows), 2000):
-            some = rows[i : i + 2000]
-            vectors = flat[begin[some][:, None] + np.arange(dim)]
-            cells[some] = lattice_cells(vectors).reshape(len(some), -1).view(np.int64)
-    offsets = np.arange(len(sizes) + 1, dtype=np.int32) * cells.shape[1]
+    cells = np.zeros((len(column), TABLES * (1 + PROBES)), np.int64)
+    for rows, vectors in vector_blocks(column):
+        cells[rows] = lattice_cells(vectors).reshape(len(rows), -1).view(np.int64)
+    offsets = np.arange(len(column) + 1, dtype=np.int32) * cells.shape[1]
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(cells.ravel()))
 
 
