@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isobar.operators.current import latest_per_key
+
 DAILY_ROLLUP_COLUMNS = [
     "n_hours", "temp_mean", "temp_min", "temp_max", "temp_std", "humidity_mean", "humidity_std",
     "windspeed_mean", "windspeed_max", "precip_sum", "pressure_mean", "cloudcover_mean",
@@ -39,6 +41,17 @@ def hourly_to_daily(current_hourly: DataFrame, key: str = "station_id", ts: str
     return current_hourly.groupBy(F.col(key), F.to_date(F.col(ts)).alias("date")).agg(*rollup_aggregates())
 
 
+def current_days(hourly: DataFrame, key: str = "station_id", ts: str = "datetime") -> DataFrame:
+    """Daily rollups of the current version of every station-hour in a log of fetches.
+
+    The log is shuffled once, by station and date: choosing the latest fetch of
+    each hour and aggregating the day both run within that partitioning.
+    """
+    by_day = hourly.where(F.col(ts).isNotNull()).withColumn("date", F.to_date(ts)).repartition(key, "date")
+    current = latest_per_key(by_day, [key, "date", ts], [F.col("fetched_at").desc(), F.col("batch_id").desc()])
+    return current.groupBy(key, "date").agg(*rollup_aggregates())
+
+
 def diurnal_features(days: DataFrame, key: str = "station_id", ts: str = "date") -> DataFrame:
     """Diurnal range, its lag, and the apparent temperature of the previous row's means."""
     w = Window.partitionBy(key).orderBy(ts)

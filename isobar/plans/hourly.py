@@ -31,7 +31,8 @@ SELECT station_id, datetime, {", ".join(UPSERT_HOURLY_COLUMNS)} FROM cur
 
 
 def hourly_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return HO.hourly_to_daily(current_hourly_rows_of(spark, data_dir, ROLLUP_INPUTS))
+    log = tables.hourly_obs(spark, data_dir).select("station_id", "datetime", "fetched_at", "batch_id", *ROLLUP_INPUTS)
+    return HO.current_days(log)
 
 
 def hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 # Version of the layout of everything written under the warehouse; part of
 # every fingerprint, so outputs of an older layout are never reused.
-LAYOUT_VERSION = 6
+LAYOUT_VERSION = 7
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None = None) -> str:
@@ -156,7 +156,7 @@ class PartitionedState:
     def manifest(self) -> dict:
         versions = list_names(self.spark, f"{self.root}/_published")
         if not versions:
-            return {"parts": {}, "meta": {}}
+            return {"parts": {}}
         return json.loads(read_text(self.spark, self._manifest_path(versions[-1])))
 
     def read(self, schema, parts: list[str] | None = None) -> DataFrame:
@@ -167,7 +167,7 @@ class PartitionedState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def publish(self, touched: DataFrame, version: str, parts: list[str], meta: dict | None = None) -> None:
+    def publish(self, touched: DataFrame, version: str, parts: list[str]) -> None:
         """Write the new rows of the ``parts`` partitions as ``version``, then its manifest."""
         if self.is_published(version):
             return
@@ -177,5 +177,4 @@ class PartitionedState:
         current = dict(previous["parts"])
         for p in parts:
             current[p] = f"{folder}/{self.part_col}={p}"
-        write_text(self.spark, self._manifest_path(version),
-                   json.dumps({"parts": current, "meta": {**previous.get("meta", {}), **(meta or {})}}))
+        write_text(self.spark, self._manifest_path(version), json.dumps({"parts": current}))

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from isobar.operators.current import first_hourly_copy, latest_per_key
 from isobar.operators.hourly import hourly_to_daily
+from isobar.session import checkpoint_dir
 from isobar.sources import landed as L
-from isobar.sources.snapshots import PartitionedState, SnapshotTable, is_dir
+from isobar.sources.snapshots import PartitionedState, SnapshotTable, is_dir, list_names
 
 STREAM_DAILY_COLUMNS = ["station_id", "datetime", "temp", "tempmax", "tempmin", "humidity", "precip",
                         "cloudcover", "windspeed", "conditions"]
@@ -77,6 +78,7 @@ def upsert_daily_stream(spark: SparkSession, landed_path: str, landed_schema, hi
     batch only merges and rewrites the months it carries.  Quarantined files
     and rows are written per batch.
     """
+    checkpoint_dir(spark)
     state = PartitionedState(spark, f"{root}/state", PART)
     quarantine = SnapshotTable(spark, f"{root}/quarantine")
     initial = (history.select(*STREAM_DAILY_COLUMNS, "updated_at").withColumn("__prio", F.lit(0))
@@ -105,19 +107,26 @@ def upsert_daily_stream(spark: SparkSession, landed_path: str, landed_schema, hi
     return state.read(schema).select(*STREAM_DAILY_COLUMNS, "updated_at")
 
 
+HOURS_PER_DAY = 24
+
+
 def hourly_rollup_stream(spark: SparkSession, hourly_path: str, hourly_schema, root: str,
-                         lateness_days: int = 2, max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = 1) -> DataFrame:
     """Daily rollups of the first-arriving copy of each station-hour, kept current as hours stream in.
 
     State holds the first copy per (station, hour): the smallest fetch time,
     ties the smallest batch, partitioned by calendar month so a batch only
-    rewrites the months it carries.  After each batch, the touched days whose
-    newest fetch is older than the stream's latest fetch by more than
-    ``lateness_days`` are closed and emitted; the final result covers every day.
+    rewrites the months it carries.  In a log read in fetch order, a day is
+    closed once all its hours have arrived: later copies cannot be first.  The
+    batch that closes a day writes its rollup to ``emitted``, before the state
+    that records it, so each closed day is emitted once even after a stop.
+    When the stream ends, the days that still lack hours are written to
+    ``open``, as a new version per end.  The returned rollups cover every day.
     """
     state = PartitionedState(spark, f"{root}/state", PART)
     emitted = SnapshotTable(spark, f"{root}/emitted")
     schema = spark.createDataFrame([], hourly_schema).select(*HOURLY_FIRST_COLUMNS).schema
+    checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
@@ -129,17 +138,16 @@ def hourly_rollup_stream(spark: SparkSession, hourly_path: str, hourly_schema, r
         if not parts:
             return
         prior = state.read(schema, parts).withColumn(PART, _month("datetime"))
-        firsts = first_hourly_copy(prior.unionByName(fresh))
-        newest = fresh.agg(F.max("fetched_at")).collect()[0][0]
-        seen = state.manifest()["meta"].get("newest")
-        horizon = max(filter(None, [newest.isoformat() if newest else None, seen]))
-        state.publish(firsts, version, parts, {"newest": horizon})
-        current = state.read(schema, parts)
-        days = current.groupBy("station_id", F.to_date("datetime").alias("date")).agg(F.max("fetched_at").alias("__last"))
-        closed = days.where(F.col("__last") < F.lit(horizon).cast("timestamp") - F.expr(f"INTERVAL {lateness_days} DAYS"))
-        rollup = hourly_to_daily(current).join(closed.select("station_id", "date"), ["station_id", "date"], "left_semi")
-        emitted.publish(rollup, version)
+        firsts = first_hourly_copy(prior.unionByName(fresh)).checkpoint(eager=True)
+        full = F.col("n_hours") == HOURS_PER_DAY
+        before = hourly_to_daily(prior).where(full).select("station_id", "date")
+        emitted.publish(hourly_to_daily(firsts).where(full).join(before, ["station_id", "date"], "left_anti"), version)
+        state.publish(firsts, version, parts)
 
     stream = file_stream(spark, hourly_path, hourly_schema, max_files_per_trigger)
     run_available(stream, handle, f"{root}/checkpoint")
-    return hourly_to_daily(state.read(schema))
+    days = hourly_to_daily(state.read(schema))
+    versions = list_names(spark, f"{root}/state/_published")
+    if versions:
+        SnapshotTable(spark, f"{root}/open").publish(days.where(F.col("n_hours") < HOURS_PER_DAY), versions[-1])
+    return days

@@ -54,3 +54,8 @@ def test_history_summary_uses_the_window_partitioning(spark):
     plan = _plan(history.history_stats(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_hourly_log_is_shuffled_once(spark):
+    plan = _plan(hourly.hourly_to_daily(spark, data_dir("sf0.001")))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, (\w+)#", plan) == [("station_id", "date")]

@@ -49,6 +49,37 @@ def test_stream_hourly_independent_of_batches(spark):
     assert_same(spark_rows(out), duck_rows(duck(d), FIRST_COPY_DAYS_SQL), ["station_id", "date"])
 
 
+def test_closed_days_are_emitted_once_even_after_a_stop(spark, tmp_path, monkeypatch):
+    d = data_dir("sf0.001")
+    hourly = spark.read.parquet(f"{d}/hourly_obs.parquet")
+    log, run = str(tmp_path / "log"), str(tmp_path / "run")
+    cuts = hourly.select(F.unix_seconds("fetched_at").alias("t")).approxQuantile("t", [0.3, 0.7], 0.001)
+    part = F.when(F.unix_seconds("fetched_at") < cuts[0], 0).when(F.unix_seconds("fetched_at") < cuts[1], 1).otherwise(2)
+    for i in range(3):  # one file, and so one micro-batch, after another in fetch order
+        hourly.where(part == i).coalesce(1).write.mode("append").parquet(log)
+
+    publish = streams.PartitionedState.publish
+
+    def stop_before_second_state(self, touched, version, *args):
+        if version == streams._version(1):
+            raise RuntimeError("stopped for the test")
+        publish(self, touched, version, *args)
+
+    with monkeypatch.context() as m:
+        m.setattr(streams.PartitionedState, "publish", stop_before_second_state)
+        with pytest.raises(Exception, match="stopped for the test"):
+            streams.hourly_rollup_stream(spark, log, hourly.schema, run)
+    final = streams.hourly_rollup_stream(spark, log, hourly.schema, run)
+
+    emitted = [spark.read.parquet(f"{run}/emitted/version={streams._version(i)}") for i in range(3)]
+    assert all(e.count() for e in emitted)
+    closed = emitted[0].union(emitted[1]).union(emitted[2])
+    still_open = spark.read.parquet(f"{run}/open/version={streams._version(2)}")
+    want = duck_rows(duck(d), FIRST_COPY_DAYS_SQL)
+    assert_same(spark_rows(closed.union(still_open)), want, ["station_id", "date"])
+    assert_same(spark_rows(final), want, ["station_id", "date"])
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_stream_upsert_daily_matches_batch(spark, folder):
     con = duck(data_dir(folder))
