@@ -17,8 +17,9 @@ import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from isobar import schema
 from isobar.ml import features as MF
@@ -27,10 +28,10 @@ from isobar.ml import tuning as TU
 from isobar.operators import evaluation as EV
 from isobar.operators import hourly as HO
 from isobar.operators import monitor as MON
-from isobar.operators.current import current_daily, current_hourly, upsert
+from isobar.operators.current import current_daily, upsert
 from isobar.plans.ingest import landed_daily_batch
 from isobar.plans.modelling import TEMP_FEATURES, current_for_models
-from isobar.session import warehouse_dir
+from isobar.session import checkpoint_dir, warehouse_dir
 from isobar.sources import tables
 from isobar.sources.snapshots import SnapshotTable, exists, input_fingerprint
 from isobar.sources.tables import table_path
@@ -55,8 +56,11 @@ def run_id_of(fingerprint: str, series: str) -> int:
 
 def append_run_log(spark: SparkSession, run_id: int, rows: list[tuple]) -> None:
     """Write this run's log rows as its own partition; a rerun replaces them."""
-    df = spark.createDataFrame(rows, RUN_LOG_SCHEMA)
-    df.write.mode("overwrite").parquet(f"{warehouse_dir(spark)}/run_log/run_id={run_id}")
+    write_run_log(spark.createDataFrame(rows, RUN_LOG_SCHEMA), run_id)
+
+
+def write_run_log(rows: DataFrame, run_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{warehouse_dir(rows.sparkSession)}/run_log/run_id={run_id}")
 
 
 def read_run_log(spark: SparkSession) -> DataFrame:
@@ -85,17 +89,20 @@ def train_daily(spark: SparkSession, cur: DataFrame, uri: str, n_trials: int, se
     records = TU.search(folds, schema.HORIZONS, n_trials, seed, threads, space)
     best = {r["horizon"]: json.loads(r["params"]) for r in records if r["best"]}
     positioned = EV.with_position(cur)
-    spec = MF.fit_spec(positioned.where(F.col("position") < F.floor(F.col("n_rows") * 4 / 5)).drop("position", "n_rows"))
+    training = positioned.where(F.col("position") < EV.train_cut(F.col("n_rows"))).drop("position", "n_rows")
+    spec = MF.fit_spec(training)
     names = MF.feature_names(spec)
-    matrix = MF.build_matrix(cur, spec).withColumn(
-        "split", EV.split_label(F.col("position"), F.col("n_rows")))
+    # Training rows are built from training rows alone, so they know nothing of the test rows.
+    whole = MF.build_matrix(cur, spec).withColumn("split", EV.split_label(F.col("position"), F.col("n_rows")))
+    matrix = MF.build_matrix(training, spec).withColumn("split", F.lit("train")).unionByName(
+        whole.where(F.col("split") == "test"))
     rows = MM.prepare_training(matrix, names, MF.TARGETS, TEMP_FEATURES, spark)
 
     def one(h: int):
         label = f"temp_lead_{h}"
         params = best.get(h, dict(MM.GBT_DEFAULTS))
         data = MM.with_change(rows, label)
-        model, _ = MM.fit_one(data.where(F.col("split") == "train"), None, names, MM.DELTA, params, None)
+        model = MM.fit_rounds(data.where(F.col("split") == "train"), names, MM.DELTA, params)
         return h, model, params, _metric_rows(MM.as_forecast(model.transform(data)), label, h)
 
     with ThreadPoolExecutor(max_workers=len(schema.HORIZONS)) as pool:
@@ -170,43 +177,60 @@ def train_hourly_models(spark: SparkSession, data_dir: str, n_trials: int = 30,
                         patience_search: int = 30, patience_final: int = 50, space: dict | None = None,
                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per-horizon models on hourly observations rolled up to days, targeting the
-    stored daily mean temperature 1..5 calendar days later; train/test gap table."""
+    stored daily mean temperature 1..5 calendar days later; train/test gap table.
+    Saves one model per horizon and appends the metrics to the run log.
+
+    A row trains a model only if its target day lies in the same part or an earlier one.
+    """
     space = {**HOURLY_SPACE, **(space or {})}
-    hourly = current_hourly(tables.hourly_obs(spark, data_dir).select(
+    fp = input_fingerprint(spark, [table_path(data_dir, t) for t in ("hourly_obs", "daily_obs")],
+                           {"job": "train_hourly", "n_trials": n_trials, "seed": seed, "space": space,
+                            "patience": [patience_search, patience_final]})
+    run_id = run_id_of(fp, "hourly")
+    uri = MM.bundle_uri("hourly", run_id)
+    checkpoint_dir(spark)
+    log = tables.hourly_obs(spark, data_dir).select(
         "station_id", "datetime", "fetched_at", "batch_id", "temp", "humidity", "windspeed", "precip", "pressure",
-        "cloudcover", "feelslike", "dew", "precipprob"))
-    days = HO.hourly_to_daily(hourly).checkpoint(eager=True)
+        "cloudcover", "feelslike", "dew", "precipprob")
+    days = HO.current_days(log).checkpoint(eager=True)
     daily = current_daily(tables.daily_obs(spark, data_dir).select("station_id", "datetime", "loaded_at", "temp"))
-    day_split = EV.with_position(days.select("station_id", F.col("date").alias("datetime"))).select(
-        "station_id", F.col("datetime").alias("date"), "position", "n_rows")
-    rows = []
+    split = MF.split_column(F.col("position"), F.col("n_rows"))
+    station = Window.partitionBy("station_id")
+    day_split = (EV.with_position(days.select("station_id", "date"), ts="date").withColumn("split", split)
+                 .withColumn("valid_start", F.min(F.when(F.col("split") != "fit", F.col("date"))).over(station))
+                 .withColumn("test_start", F.min(F.when(F.col("split") == "test", F.col("date"))).over(station)))
 
     def one(h: int):
         feats, names = hourly_features(days, h)
         pairs = HO.calendar_horizon_pairs(feats, daily, [h], keep=names)
-        data = (pairs.join(day_split, ["station_id", "date"])
-                .withColumn("split", MF.split_column(F.col("position"), F.col("n_rows")))
-                .dropna(subset=names + ["target"]).select("station_id", "date", "split", *names, "target")
+        data = (pairs.join(day_split, ["station_id", "date"]).dropna(subset=names + ["target"])
+                .select("station_id", "date", "target_date", "split", "valid_start", "test_start", *names, "target")
                 .checkpoint(eager=True))
-        fit_part = data.where(F.col("split") == "fit")
-        valid = data.where(F.col("split") == "valid")
-        best_params, best_mae = None, None
-        for params in _sample_hourly(n_trials, seed + h, space):
-            model, _ = MM.fit_one(fit_part, valid, names, "target", params, patience_search)
+        train = data.where((F.col("split") != "test") & (F.col("target_date") < F.col("test_start")))
+        early = train.where((F.col("split") == "fit") & (F.col("target_date") < F.col("valid_start")))
+        valid = train.where(F.col("split") == "valid")
+        candidates = _sample_hourly(max(1, n_trials), seed + h, space)
+        best_params, best_mae = candidates[0], None
+        # Histories too short for a part of their own before validation cannot rank candidates.
+        for params in [] if early.isEmpty() else candidates:
+            rounds = MM.choose_rounds(early, valid, names, "target", params, patience_search)
+            model = MM.fit_rounds(early, names, "target", params, rounds)
             mae = MM.metrics_of(model.transform(valid), "target")["mae"]
             if mae is not None and (best_mae is None or mae < best_mae):
                 best_params, best_mae = params, mae
-        model, _ = MM.fit_one(fit_part, valid, names, "target", best_params or _sample_hourly(1, seed, space)[0],
-                              patience_final)
-        scored = model.transform(data).withColumn(
-            "split", F.when(F.col("split") == "test", F.lit("test")).otherwise(F.lit("train")))
-        return _metric_rows(scored, "target", h)
+        rounds = MM.choose_rounds(early, valid, names, "target", best_params, patience_final)
+        model = MM.fit_rounds(train, names, "target", best_params, rounds)
+        scored = train.withColumn("split", F.lit("train")).unionByName(data.where(F.col("split") == "test"))
+        return h, model, names, best_params, _metric_rows(model.transform(scored), "target", h)
 
     with ThreadPoolExecutor(max_workers=len(schema.HORIZONS)) as pool:
-        for part in pool.map(one, schema.HORIZONS):
-            rows += part
-    metrics = spark.createDataFrame(rows, METRIC_SCHEMA)
-    return EV.gap_table(metrics)
+        fitted = list(pool.map(one, schema.HORIZONS))
+    MM.save_bundle(spark, uri, {h: model for h, model, *_ in fitted}, {
+        "source": "hourly", "horizons": {str(h): {"features": names, "params": params} for h, _, names, params, _ in fitted}})
+    append_run_log(spark, run_id, [
+        (run_id, None, h, _ts(as_of), "success", part, n, mae, rmse, r2, f"{uri}/temp_lead_{h}", json.dumps(params, sort_keys=True))
+        for _, _, _, params, rows in fitted for h, part, n, mae, _mse, rmse, r2 in rows])
+    return EV.gap_table(spark.createDataFrame([r for *_, rows in fitted for r in rows], METRIC_SCHEMA))
 
 
 def retrain_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, force: bool = False,
@@ -228,13 +252,15 @@ def retrain_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     merged = upsert(history.select(*schema.DAILY_COLUMNS), batch.withColumn("loaded_at", F.col("landed_at")).drop(
         "file_id", "landed_at"), ["station_id", "datetime"])
     merged = merged.select(*schema.DAILY_COLUMNS)
-    merged_path = SnapshotTable(spark, f"{root}/merged").publish(merged, "snapshot")
-    merged = spark.read.parquet(merged_path)
-    quality = MON.validate_quality(merged, schema.REQUIRED_QUALITY_COLUMNS)
+    candidate = spark.read.parquet(SnapshotTable(spark, f"{root}/candidate").publish(merged, "snapshot"))
+    quality = MON.validate_quality(candidate, schema.REQUIRED_QUALITY_COLUMNS)
+    # Only stations whose merged rows pass are published, and only those train.
+    passed = candidate.join(quality.where("valid").select("station_id"), "station_id", "left_semi")
+    merged = spark.read.parquet(SnapshotTable(spark, f"{root}/merged").publish(passed, "snapshot"))
     new_rows = (batch.select("station_id", "datetime").distinct()
                 .join(history.select("station_id", "datetime"), ["station_id", "datetime"], "left_anti")
                 .groupBy("station_id").agg(F.count(F.lit(1)).alias("new_rows")))
-    merged_rows = merged.groupBy("station_id").agg(F.count(F.lit(1)).alias("merged_rows"))
+    merged_rows = candidate.groupBy("station_id").agg(F.count(F.lit(1)).alias("merged_rows"))
     gates = (stations.join(trigger.select("station_id", "retrain", F.col("reason").alias("t_reason")), "station_id", "left")
              .join(quality.select("station_id", "valid", F.col("reason").alias("q_reason")), "station_id", "left")
              .join(new_rows, "station_id", "left").join(merged_rows, "station_id", "left"))
@@ -246,6 +272,13 @@ def retrain_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     decided = gates.select("station_id", status.alias("status"), reason.alias("reason"),
                            F.coalesce("new_rows", F.lit(0)).cast("long").alias("new_rows"),
                            F.coalesce("merged_rows", F.lit(0)).cast("long").alias("merged_rows"))
+    gate_run = run_id_of(fp, "gates")
+    missing = {c: F.lit(None) for c in ("horizon", "split", "n_rows", "mae", "rmse", "r2", "model_uri")}
+    values = {**missing, "run_id": F.lit(gate_run), "trained_at": F.lit(_ts(as_of)), "station_id": F.col("station_id"),
+              "status": F.col("status"), "params": F.to_json(F.struct("reason"))}
+    fields = StructType.fromDDL(RUN_LOG_SCHEMA).fields
+    write_run_log(decided.where(F.col("status") != "train").select(
+        *[values[f.name].cast(f.dataType).alias(f.name) for f in fields]), gate_run)
     # Only the stations that train come to the driver: each needs its own fits.
     eligible = [r["station_id"] for r in decided.where(F.col("status") == "train").select("station_id").collect()]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir, spark_rows
@@ -53,6 +54,24 @@ def test_fit_horizon_models(spark, pooled):
     assert MM.bundle_complete(spark, uri)
 
 
+def test_later_rows_change_no_training_row(spark):
+    cur = MO.current_for_models(spark, data_dir(D))
+    position = F.row_number().over(Window.partitionBy("station_id").orderBy("datetime")) - 1
+    size = F.count("*").over(Window.partitionBy("station_id"))
+    numbered = cur.withColumn("p", position).withColumn("n", size)
+    # The last fifth of each station gets other values, made up for the test.
+    later = F.col("p") >= F.floor(F.col("n") * 4 / 5)
+    changed = numbered.select(*[
+        F.when(later, F.col(c) + 50).otherwise(F.col(c)).alias(c) if t == "double" else F.col(c) for c, t in cur.dtypes])
+    folds, other = TU.build_folds(spark, cur), TU.build_folds(spark, changed)
+    for a, b in zip(folds, other):
+        assert a.features == b.features
+        assert a.train.count() > 0 and a.train.exceptAll(b.train).count() == 0
+        # The last training rows have no target yet.
+        last = a.train.groupBy("station_id").agg(F.max_by("temp_lead_1", "datetime").alias("target"))
+        assert last.where("target IS NOT NULL").count() == 0
+
+
 def test_models_beat_training_mean(spark, pooled):
     _, uri, runs = pooled
     d = data_dir(D)
@@ -145,6 +164,9 @@ def test_train_hourly_models(spark):
     out = spark_rows(TR.train_hourly_models(spark, d, n_trials=1, space={"n_estimators": 4}, patience_search=2,
                                             patience_final=2))
     assert len(out) == 24
+    log = TR.read_run_log(spark).where(F.col("model_uri").contains("/hourly/"))
+    assert {(r["horizon"], r["split"]) for r in log.collect()} == {(h, s) for h in range(1, 6) for s in ("train", "test")}
+    assert all(MM.model_usable(spark, r["model_uri"]) for r in log.select("model_uri").distinct().collect())
     for r in out:
         if r["horizon"] is not None and r["train"] is not None and r["test"] is not None:
             assert r["gap"] == pytest.approx(abs(r["train"] - r["test"]))
@@ -155,8 +177,11 @@ def test_retrain_job(spark):
     out = spark_rows(TR.retrain_job(spark, d, n_trials=1, space=TINY_SPACE, force=True))
     stations = {r["station_id"] for r in spark_rows(tables.stations(spark, d))}
     assert {r["station_id"] for r in out} == stations
+    assert any(r["status"] == "success" for r in out)
+    logged = TR.read_run_log(spark).where("station_id IS NOT NULL").select("station_id").distinct().count()
+    assert logged == len(out)
     for r in out:
-        assert r["status"] in ("success", "skipped", "failed", "error")
+        assert r["status"] in ("success", "skipped", "failed")
         if r["status"] == "success":
             assert r["reason"] is None and r["mean_test_mae"] is not None
         else:
