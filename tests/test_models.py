@@ -119,7 +119,8 @@ def test_model_forecast_and_fallback(spark, pooled):
             h = r["horizon"]
             assert r["source"] == "fallback" and r["temp_avg"] == 30 + h and r["precip_chance"] == 25 + 5 * h
     # without any usable model the same stations fall back to the seasonal formula
-    plain = spark_rows(MO.forecast_with_fallback(spark, d))
+    none = MO.model_forecast_with_runs(spark, d, runs).where("false")
+    plain = spark_rows(MO.with_fallback(spark, d, none))
     assert {r["source"] for r in plain if r["station_id"] in with_rows} == {"seasonal"}
 
 
