@@ -14,7 +14,10 @@ from isobar.llm.common import blocks, in_training_part, labelled_sample, on_arra
 TRAINING_DOCS = 1500
 BUCKETS = 1 << 16
 BLOCK_BYTES = 2_000_000
+#: Result for texts without any letter; never learned from labels.
 UNDETERMINED = "und"
+#: Result for texts with letters as long as no language is known.
+UNLEARNED = "mis"
 
 _random = np.random.default_rng(20240501)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -138,6 +141,8 @@ class LanguageField:
             total = mass.sum(axis=1)
             best = mass.argmax(axis=1)
             share = np.where(total > 0, mass[np.arange(b - a), best] / np.maximum(total, 1e-9), 0.0)
+            if self.languages == [UNLEARNED]:
+                share[:] = 0.0
             named = [self.languages[y] for y in best]
             plain = np.bincount(words.text, np.add.reduceat((data < 128) & (_IS_LETTER[data] > 0), words.start, dtype=np.int64) if len(words.start) else None, b - a)
             for i in np.flatnonzero(plain == 0):
@@ -160,7 +165,7 @@ def fit_field(sample: list[tuple[str, str]], *, rounds: int = 4, run_words: int
     """
     languages = sorted({lang for _, lang in sample})
     k = max(len(languages), 1)
-    field = LanguageField(languages or [UNDETERMINED], np.zeros((3, BUCKETS, k), np.float32), np.zeros((BUCKETS, k), np.float32), np.zeros((k, k)))
+    field = LanguageField(languages or [UNLEARNED], np.zeros((3, BUCKETS, k), np.float32), np.zeros((BUCKETS, k), np.float32), np.zeros((k, k)))
     rng = np.random.default_rng(seed)
     runs = []
     for text, lang in sample:
@@ -198,7 +203,8 @@ def identify(docs: DataFrame, field: LanguageField, text: str = "text", into: st
     """`docs` with a column `into` holding `lang_pred` and `score`.
 
     Every word of a text gets a chance for each language, so code-switched text is weighed by
-    its parts.  A null text, or one without any letter, is `und` with score 0.  Other columns
+    its parts.  A null text, or one without any letter, is `und` with score 0; no other text is.
+    If the field knows no language, texts with letters are `mis` with score 0.  Other columns
     pass through, and a text's result does not depend on its row.
     """
     predict = on_arrays(lambda: field.predict, "lang_pred string, score double")
@@ -207,7 +213,8 @@ def identify(docs: DataFrame, field: LanguageField, text: str = "text", into: st
 
 def learn_languages(docs: DataFrame, size: int = TRAINING_DOCS) -> LanguageField:
     """Field fitted on a bounded sample of the documents in the training part."""
-    return fit_field(labelled_sample(docs.where(in_training_part(F.col("doc_id"))), "text", "lang", size))
+    known = docs.where(in_training_part(F.col("doc_id")) & (F.col("lang") != UNDETERMINED))
+    return fit_field(labelled_sample(known, "text", "lang", size))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
