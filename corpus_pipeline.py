@@ -23,9 +23,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    kept = group_near_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group that shares four fifths of its five-word shingles.
+
+    It is the row with the smallest doc_id, or without any id if all lack one; hashes of the text
+    and of the whole row decide between rows of one id.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), F.xxhash64(*docs.columns).alias("all"))
+    numbered = stored(docs.select("*", F.monotonically_increasing_id().alias("_row"), place.alias("_place")), "numbered-documents")
+    groups = group_near_copies(numbered, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    members = numbered.select("_row", "_place").join(groups, "_row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("_place", "_row")).alias("first")).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

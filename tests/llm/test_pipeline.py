@@ -22,3 +22,13 @@ def test_texts_with_letters_stay_when_no_language_is_known(spark):
     for lang in (None, "und"):
         kept = corpus_pipeline.keep_known_languages(spark, table(spark, [(i, t, lang) for i, t in enumerate(texts)]), "")
         assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
+def test_one_row_of_each_group_survives_with_its_text(spark):
+    rng = random.Random(8)
+    base, other = words(rng, 120), words(rng, 120)
+    near = base.replace(base.split()[60], "changed", 1)
+    rows = [(3, base, "en"), (3, base, "en"), (3, other, "en"), (5, near, "en"), (5, near, "en"), (6, other, "en")]
+    kept = corpus_pipeline.drop_near_copies(spark, table(spark, rows), "")
+    cut = corpus_pipeline.drop_repeated_passages(spark, kept, "")
+    assert sorted((r.doc_id, r.text) for r in cut.collect()) == sorted([(3, base), (3, other)])
