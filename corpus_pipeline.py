@@ -38,7 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that occur elsewhere, too, out of every text."""
-    cut = cut_repeats(docs, into="_repeats", whole_characters=True)
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))  # tells texts without an id apart
+    cut = cut_repeats(docs.withColumn("_key", key), doc_id="_key", into="_repeats", whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("_repeats.kept").cast("string"))
     new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return cut.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 DOCS = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars INT"
@@ -32,3 +34,19 @@ def test_one_row_of_each_group_survives_with_its_text(spark):
     kept = corpus_pipeline.drop_near_copies(spark, table(spark, rows), "")
     cut = corpus_pipeline.drop_repeated_passages(spark, kept, "")
     assert sorted((r.doc_id, r.text) for r in cut.collect()) == sorted([(3, base), (3, other)])
+
+
+def test_documents_without_an_id_lose_only_their_copies(spark):
+    rng = random.Random(9)
+    base, other, third = (words(rng, 120) for _ in range(3))
+    rows = [(None, base, "en"), (None, base, "en"), (None, other, "en"), (4, third, "en"), (None, third, "en")]
+    kept = corpus_pipeline.drop_near_copies(spark, table(spark, rows), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, base), (0, other), (4, third)])
+
+
+def test_texts_without_an_id_are_cut_one_by_one(spark):
+    passage, other = (" ".join(str(i**power) for i in range(100)) + " " for power in (2, 3))
+    rows = table(spark, [(None, passage + "3535", "en"), (None, other + "15067", "en"), (1, passage + "x", "en")])
+    assert rows.where("doc_id IS NULL").select(F.hash("text")).distinct().count() == 1  # their 32-bit hashes are equal
+    cut = corpus_pipeline.drop_repeated_passages(spark, rows, "")
+    assert sorted(r.text for r in cut.collect()) == sorted(["3535", other + "15067", "x"])
