@@ -77,6 +77,11 @@ def in_training_part(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 != 0
 
 
+def hash_bound(size: int, total: int) -> int:
+    """Largest of the signed 64-bit hashes that about `size` of `total` values have; never below the least hash."""
+    return min(max((size << 64) // max(total, 1), 1), 1 << 64) - (1 << 63) - 1
+
+
 def labelled_sample(rows: DataFrame, text: str, label: str, size: int, seed: int = 17) -> list[tuple[str, object]]:
     """About `size` whole (text, label) pairs, chosen by a hash of the text.
 
@@ -84,8 +89,7 @@ def labelled_sample(rows: DataFrame, text: str, label: str, size: int, seed: int
     labels are left out.
     """
     known = rows.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-    total = known.count()
-    part = F.pmod(F.xxhash64(text, F.lit(seed)), F.lit(1_000_000)) < int(min(1.0, size / max(total, 1)) * 1_000_000)
+    part = F.xxhash64(text, F.lit(seed)) <= hash_bound(size, known.count())
     return sorted((r[0], r[1]) for r in known.where(part).select(text, label).limit(2 * size).collect())
 
 

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isobar.llm import chat, hamming, language, lattice, mixing, near_copies, pieces, quality, repeats, token_counts
+from isobar.llm.common import hash_bound, labelled_sample
 from isobar.llm.components import connected_components
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -81,6 +82,12 @@ def test_poisson_counts_have_the_mean_and_variance(spark, mean):
     assert abs(average - mean) < 0.05 * mean + 0.02 and abs(variance - mean) < 0.08 * mean + 0.02
 
 
+def test_samples_of_large_tables_are_not_empty(spark):
+    rows = spark.range(12_000_000).select(F.col("id").cast("string").alias("text"), F.lit(1).alias("label"))
+    assert 0 < len(labelled_sample(rows, "text", "label", 10)) <= 20
+    assert hash_bound(1500, 10**13) > -(1 << 63) and hash_bound(5, 3) == (1 << 63) - 1
+
+
 def test_languages_within_code_switched_text():
     rng = random.Random(1)
     sample = [(words(rng, 80, a), lang) for _ in range(40) for a, lang in (("abcdef", "aa"), ("uvwxyz", "zz"))]
