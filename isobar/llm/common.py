@@ -82,15 +82,36 @@ def hash_bound(size: int, total: int) -> int:
     return min(max((size << 64) // max(total, 1), 1), 1 << 64) - (1 << 63) - 1
 
 
+def fair_shares(counts: list[int], size: int) -> list[int]:
+    """`size` dealt out as evenly as `counts` allow; what small counts leave goes to the larger ones."""
+    shares = [0] * len(counts)
+    for done, i in enumerate(sorted(range(len(counts)), key=counts.__getitem__)):
+        shares[i] = min(counts[i], size // (len(counts) - done))
+        size -= shares[i]
+    return shares
+
+
 def labelled_sample(rows: DataFrame, text: str, label: str, size: int, seed: int = 17) -> list[tuple[str, object]]:
-    """About `size` whole (text, label) pairs, chosen by a hash of the text.
+    """About `size` different (text, label) pairs of whole texts, with a fair share for each label.
 
-    The result is a bounded sample for fitting a classifier on the driver; null texts and
-    labels are left out.
+    Copies of a text count once, so neither a large group of copies nor a frequent label pushes
+    out rare labels.  The texts with the least hashes are chosen.  The result is a bounded sample
+    for fitting a classifier on the driver; null texts and labels are left out, and of more than
+    `size` labels the rarest.
     """
-    known = rows.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-    part = F.xxhash64(text, F.lit(seed)) <= hash_bound(size, known.count())
-    return sorted((r[0], r[1]) for r in known.where(part).select(text, label).limit(2 * size).collect())
+    known = rows.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"))
+    counts = known.groupBy("label").agg(F.approx_count_distinct("text").alias("n")).orderBy(F.desc("n"), "label").limit(size).collect()
+    if not counts:
+        return []
+    shares = dict(zip((r["label"] for r in counts), fair_shares([r["n"] for r in counts], size)))
+    # Some more than each share, as counts are estimates and hashes fall at random.
+    bounds = [F.lit(x) for r in counts for x in (r["label"], hash_bound(shares[r["label"]] * 5 // 4 + 10, r["n"]))]
+    hashed = known.withColumn("hash", F.xxhash64("text", F.lit(seed)))
+    chosen: dict[object, list[str]] = {name: [] for name in shares}
+    for r in sorted(hashed.where(F.col("hash") <= F.create_map(*bounds)[F.col("label")]).distinct().collect(), key=lambda r: (r["hash"], r["text"])):
+        if len(chosen[r["label"]]) < shares[r["label"]]:
+            chosen[r["label"]].append(r["text"])
+    return sorted((text, name) for name, texts in chosen.items() for text in texts)
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

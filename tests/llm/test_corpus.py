@@ -88,6 +88,14 @@ def test_samples_of_large_tables_are_not_empty(spark):
     assert hash_bound(1500, 10**13) > -(1 << 63) and hash_bound(5, 3) == (1 << 63) - 1
 
 
+def test_samples_hold_different_texts_of_every_label(spark):
+    copies = spark.range(20_000).select(F.lit("copied").alias("text"), F.lit("big").alias("label"))
+    big = spark.range(20_000).select(F.col("id").cast("string").alias("text"), F.lit("big").alias("label"))
+    rare = spark.range(12).select(F.concat(F.lit("rare "), "id").alias("text"), F.lit("rare").alias("label"))
+    found = labelled_sample(copies.union(big).union(rare), "text", "label", 100)
+    assert len(found) == len(set(found)) == 100 and sum(label == "rare" for _, label in found) == 12
+
+
 def test_languages_within_code_switched_text():
     rng = random.Random(1)
     sample = [(words(rng, 80, a), lang) for _ in range(40) for a, lang in (("abcdef", "aa"), ("uvwxyz", "zz"))]
