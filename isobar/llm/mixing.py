@@ -62,17 +62,17 @@ def mix_sources(
     `targets` maps sources to weights; sources it leaves out get none.  Without it a source
     weighs the square root of its bytes, which lifts small sources.  The output has about
     `epochs` times the bytes of the input.  A null source is a source of its own, weighed only
-    by the default rule.  Repeated rows share their count; empty and null texts take part with
-    their source's rate.  All columns are kept; `copy_column` names an extra one that numbers
+    by the default rule.  A document's count and places depend on its id and text, so repeated
+    rows share them; empty and null texts take part with their source's rate.  All columns are kept; `copy_column` names an extra one that numbers
     the copies from 0.
     """
     rates = stored(repetition_rates(docs, targets, source, text, epochs), "source-rates")
-    body = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    body = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64(f"`{text}`").alias("text_hash"))
     rated = body.join(rates, F.col("doc")[source].eqNullSafe(F.col("source")), "left")
-    count = poisson_count(F.col("rate"), F.col("doc")[doc_id], seed=seed)
-    repeated = rated.select("doc", count.alias("n")).where("n > 0")
-    copies = repeated.select("doc", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
-    order = F.xxhash64(F.col("doc")[doc_id], "copy", F.lit(seed + 1))
+    count = poisson_count(F.col("rate"), F.col("doc")[doc_id], F.col("text_hash"), seed=seed)
+    repeated = rated.select("doc", "text_hash", count.alias("n")).where("n > 0")
+    copies = repeated.select("doc", "text_hash", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
+    order = F.xxhash64(F.col("doc")[doc_id], "text_hash", "copy", F.lit(seed + 1))
     shuffled = copies.select("doc", "copy", order.alias("place")).repartition("place").sortWithinPartitions("place")
     extra = [(F.col("copy") - 1).alias(copy_column)] if copy_column else []
     return shuffled.select("doc.*", *extra)

@@ -75,6 +75,12 @@ def test_mixing_follows_the_targets(spark):
     assert mixed.columns == [*rows.columns, "copy_no"] and mixing.mix_sources(rows.where("false")).count() == 0
 
 
+def test_mixing_draws_for_each_text_without_an_id(spark):
+    rows = spark.range(6000).select(F.lit(None).cast("long").alias("doc_id"), F.format_string("%05d", "id").alias("text"), F.when(F.col("id") < 5000, "big").otherwise("small").alias("source"))
+    sizes = {r["source"]: r["count"] for r in mixing.mix_sources(rows, {"big": 1.0, "small": 1.0}).groupBy("source").count().collect()}
+    assert abs(sizes["big"] - 3000) < 250 and abs(sizes["small"] - 3000) < 250
+
+
 @pytest.mark.parametrize("mean", [0.3, 4.0, 40.0])
 def test_poisson_counts_have_the_mean_and_variance(spark, mean):
     drawn = spark.range(20_000).select(mixing.poisson_count(F.lit(mean), F.col("id"), seed=1).alias("n"))
