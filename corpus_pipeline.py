@@ -17,7 +17,11 @@ from isobar.llm.repeats import cut_repeats
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or without any letter."""
+    """Drop documents in no language: those without text or without any letter.
+
+    This is the whole rule: a text with letters stays whatever language is predicted and however
+    low its score, also if its language is none of the learned ones.
+    """
     found = identify(docs, learn_languages(docs), into="_language")
     return found.where(F.col("_language.lang_pred") != UNDETERMINED).select(*docs.columns)
 
