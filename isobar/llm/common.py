@@ -91,27 +91,31 @@ def fair_shares(counts: list[int], size: int) -> list[int]:
     return shares
 
 
-def labelled_sample(rows: DataFrame, text: str, label: str, size: int, seed: int = 17) -> list[tuple[str, object]]:
+def labelled_sample(rows: DataFrame, text: str, label: str, size: int, seed: int = 17, labels: DataFrame | None = None) -> list[tuple[str, object]]:
     """About `size` different (text, label) pairs of whole texts, with a fair share for each label.
 
     Copies of a text count once, so neither a large group of copies nor a frequent label pushes
     out rare labels.  The texts with the least hashes are chosen.  The result is a bounded sample
     for fitting a classifier on the driver; null texts and labels are left out, and of more than
-    `size` labels the rarest.
+    `size` labels the rarest.  `labels` holds the labels by doc_id if `rows` does not; only hashes
+    of the texts are joined with it.
     """
-    known = rows.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"))
-    counts = known.groupBy("label").agg(F.approx_count_distinct("text").alias("n")).orderBy(F.desc("n"), "label").limit(size).collect()
+    hashed = rows.where(F.col(text).isNotNull()).withColumn("hash", F.xxhash64(text, F.lit(seed)))
+    known = hashed if labels is None else hashed.select("doc_id", "hash").join(labels, "doc_id")
+    known = known.where(F.col(label).isNotNull()).select(F.col(label).alias("label"), "hash")
+    counts = known.groupBy("label").agg(F.approx_count_distinct("hash").alias("n")).orderBy(F.desc("n"), "label").limit(size).collect()
     if not counts:
         return []
     shares = dict(zip((r["label"] for r in counts), fair_shares([r["n"] for r in counts], size)))
     # Some more than each share, as counts are estimates and hashes fall at random.
     bounds = [F.lit(x) for r in counts for x in (r["label"], hash_bound(shares[r["label"]] * 5 // 4 + 10, r["n"]))]
-    hashed = known.withColumn("hash", F.xxhash64("text", F.lit(seed)))
-    chosen: dict[object, list[str]] = {name: [] for name in shares}
-    for r in sorted(hashed.where(F.col("hash") <= F.create_map(*bounds)[F.col("label")]).distinct().collect(), key=lambda r: (r["hash"], r["text"])):
+    chosen: dict[object, list[int]] = {name: [] for name in shares}
+    for r in sorted(known.where(F.col("hash") <= F.create_map(*bounds)[F.col("label")]).distinct().collect(), key=lambda r: r["hash"]):
         if len(chosen[r["label"]]) < shares[r["label"]]:
-            chosen[r["label"]].append(r["text"])
-    return sorted((text, name) for name, texts in chosen.items() for text in texts)
+            chosen[r["label"]].append(r["hash"])
+    wanted = {h for hashes in chosen.values() for h in hashes}
+    texts = dict(hashed.where(F.col("hash").isin(wanted)).select("hash", text).distinct().collect())
+    return sorted((texts[h], name) for name, hashes in chosen.items() for h in hashes)
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -128,7 +128,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", into
 def learn_quality(docs: DataFrame, labels: DataFrame, size: int = LABELLED_DOCS) -> QualityModel:
     """Model fitted on a bounded sample of the labelled documents in the training part."""
     known = labels.where(in_training_part(F.col("doc_id")) & F.col("quality").isNotNull()).select("doc_id", "quality")
-    return fit_quality(labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), "text", "quality", size))
+    return fit_quality(labelled_sample(docs.select("doc_id", "text"), "text", "quality", size, labels=known))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
