@@ -22,33 +22,33 @@ from isobar.ml import features as MF
 
 class _SpecParams(Params):
     spec = Param(Params._dummy(), "spec", "fitted feature choices as JSON", typeConverter=TypeConverters.toString)
-    interpolate = Param(Params._dummy(), "interpolate", "fill covariate gaps by linear interpolation",
-                        typeConverter=TypeConverters.toBoolean)
+    fill_gaps = Param(Params._dummy(), "fill_gaps", "fill covariate gaps from earlier rows",
+                      typeConverter=TypeConverters.toBoolean)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(spec="", interpolate=True)
+        self._setDefault(spec="", fill_gaps=True)
 
 
 class DailyFeatures(Estimator, _SpecParams, DefaultParamsReadable, DefaultParamsWritable):
     """Estimator of the daily feature preparation (covariate pruning and indicators)."""
 
     @keyword_only
-    def __init__(self, interpolate: bool = True):
+    def __init__(self, fill_gaps: bool = True):
         super().__init__()
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "DailyFeaturesModel":
         spec = MF.fit_spec(dataset)
         model = DailyFeaturesModel(spec=json.dumps(spec.to_json()))
-        return model._set(interpolate=self.getOrDefault(self.interpolate))
+        return model._set(fill_gaps=self.getOrDefault(self.fill_gaps))
 
 
 class DailyFeaturesModel(Model, _SpecParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fitted feature preparation: builds the daily feature matrix."""
 
     @keyword_only
-    def __init__(self, spec: str = "", interpolate: bool = True):
+    def __init__(self, spec: str = "", fill_gaps: bool = True):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -59,4 +59,4 @@ class DailyFeaturesModel(Model, _SpecParams, DefaultParamsReadable, DefaultParam
         return MF.feature_names(self.feature_spec())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return MF.build_matrix(dataset, self.feature_spec(), interpolate=self.getOrDefault(self.interpolate))
+        return MF.build_matrix(dataset, self.feature_spec(), fill_gaps=self.getOrDefault(self.fill_gaps))

@@ -43,10 +43,15 @@ def trend(key: str = "station_id", ts: str = "datetime") -> Column:
     return (F.row_number().over(series_window(key, ts)) - 1).cast("int")
 
 
+def local_seconds(local: Column) -> Column:
+    """Seconds of a local wall-clock time since 1970, whatever the session's time zone."""
+    clock = F.hour(local) * 3600 + F.minute(local) * 60 + F.extract(F.lit("SECOND"), local).cast("double")
+    return F.unix_date(F.to_date(local)) * F.lit(86400) + clock
+
+
 def daylight_hours(sunrise: Column, sunset: Column) -> Column:
     """Sunset minus sunrise in fractional hours; null when either is null."""
-    micros = F.unix_micros(sunset.cast("timestamp")) - F.unix_micros(sunrise.cast("timestamp"))
-    return micros / F.lit(3.6e9)
+    return (local_seconds(sunset) - local_seconds(sunrise)) / 3600
 
 
 def lag_diff_roll(value: Column, prefix: str, lags: Sequence[int], windows: Sequence[int],
@@ -113,6 +118,17 @@ def interpolate(df: DataFrame, columns: Sequence[str], key: str = "station_id",
     return filled.select(key, ts, *passthrough, *out)
 
 
+def fill_from_past(df: DataFrame, columns: Sequence[str], key: str = "station_id", ts: str = "datetime",
+                   passthrough: Sequence[str] = ()) -> DataFrame:
+    """Each null takes the latest earlier non-null value of its series; nulls before the first value stay.
+
+    No value depends on a later row, so features of a row are the same
+    whether or not its future is already in the table.
+    """
+    known = series_window(key, ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.select(key, ts, *passthrough, *[F.last(c, ignorenulls=True).over(known).alias(c) for c in columns])
+
+
 def indicator_name(column: Column, category: Column) -> Column:
     """``column_value`` lower-cased, with space, comma, dot and hyphen as ``_``."""
     return F.concat(column, F.lit("_"), F.regexp_replace(F.lower(category), "[ ,.\\-]", "_"))

@@ -223,3 +223,15 @@ def month_climatology(df: DataFrame, value: str = "temp", key: str = "station_id
         F.col(key), F.col("month").cast("int").alias("month"), fallback.alias("fallback"),
         pick("n").alias("n"), pick("min").alias("min"), pick("q")[0].alias("p25"),
         pick("mean").alias("mean"), pick("q")[1].alias("p75"), pick("max").alias("max"))
+
+
+def missing_runs(known: DataFrame, key: str = "station_id", ts: str = "datetime") -> DataFrame:
+    """Maximal runs of calendar days between a series' known days that are not known themselves.
+
+    Each known day is compared with the one before it, so no calendar is built.
+    """
+    days = known.where(F.col(ts).isNotNull()).select(key, ts).distinct()
+    before = F.lag(ts).over(Window.partitionBy(key).orderBy(ts))
+    gaps = days.withColumn("before", before).where(F.date_diff(ts, "before") > 1)
+    return gaps.select(key, F.date_add("before", 1).alias("start_date"), F.date_sub(ts, 1).alias("end_date"),
+                       (F.date_diff(ts, "before") - 1).alias("n_days"))

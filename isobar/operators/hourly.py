@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.operators.current import latest_per_key
+from isobar.operators.features import local_seconds
 
 DAILY_ROLLUP_COLUMNS = [
     "n_hours", "temp_mean", "temp_min", "temp_max", "temp_std", "humidity_mean", "humidity_std",
@@ -52,6 +53,29 @@ def current_days(hourly: DataFrame, key: str = "station_id", ts: str = "datetime
     return current.groupBy(key, "date").agg(*rollup_aggregates())
 
 
+def forecast_errors(hourly: DataFrame, stations: DataFrame) -> DataFrame:
+    """Errors of the provider's own hourly forecasts per station and whole hours of lead.
+
+    Each row has two clocks: the local hour it is about and the moment it was
+    fetched.  All copies of a station-hour meet in one task, where the last
+    observed one serves every forecast of that hour, so there is no join of
+    the log with itself and a station's rows spread over many tasks.
+    """
+    hour = Window.partitionBy("station_id", "datetime")
+    rows = hourly.where("datetime IS NOT NULL").select("station_id", "datetime", "fetched_at", "batch_id", "source", "temp")
+    observed = F.max(F.when(F.col("source") == "obs", F.struct("fetched_at", "batch_id", "temp"))).over(hour)["temp"]
+    forecasts = rows.withColumn("observed", observed).where("source = 'fcst'")
+    forecasts = latest_per_key(forecasts, ["station_id", "datetime", "batch_id"], [F.col("fetched_at").desc()])
+    offsets = stations.select("station_id", F.round(F.col("tz_offset_hours") * 3600).cast("long").alias("offset"))
+    local = F.unix_micros("fetched_at") + F.col("offset") * 1_000_000
+    ahead = (local_seconds(F.col("datetime")) * 1_000_000).cast("long") - local
+    pairs = forecasts.join(offsets, "station_id").select(
+        "station_id", ahead.alias("ahead"), (F.col("temp") - F.col("observed")).alias("error")).where("ahead > 0 AND error IS NOT NULL")
+    return pairs.groupBy("station_id", F.floor(F.col("ahead") / 3.6e9).cast("int").alias("lead_hours")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+        F.avg("error").alias("bias"))
+
+
 def diurnal_features(days: DataFrame, key: str = "station_id", ts: str = "date") -> DataFrame:
     """Diurnal range, its lag, and the apparent temperature of the previous row's means."""
     w = Window.partitionBy(key).orderBy(ts)

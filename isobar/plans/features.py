@@ -174,6 +174,21 @@ FROM p
 """
 
 
+def fill_gaps_from_past(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily measures with gaps filled from earlier rows only; the forecast target stays as it is."""
+    cur = current_daily_rows_of(spark, data_dir, columns=schema.DAILY_MEASURES)
+    filled = FE.fill_from_past(cur, [c for c in schema.DAILY_MEASURES if c != "temp"], passthrough=["temp"])
+    return filled.select("station_id", "datetime", *schema.DAILY_MEASURES)
+
+
+_PAST_SQL = ", ".join("temp" if c == "temp" else f"last_value({c} IGNORE NULLS) OVER ({W_SQL} ROWS UNBOUNDED PRECEDING) AS {c}"
+                      for c in schema.DAILY_MEASURES)
+FILL_GAPS_FROM_PAST_SQL = f"""
+WITH cur AS ({CURRENT_DAILY_SQL})
+SELECT station_id, datetime, {_PAST_SQL} FROM cur
+"""
+
+
 def condition_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot vocabulary of the conditions and icon categories of current rows."""
     cur = current_daily_rows_of(spark, data_dir, columns=["conditions", "icon"])

@@ -221,3 +221,21 @@ SELECT f.station_id, f.date, hz.horizon, cur.datetime AS target_date,
        {", ".join(_hourly_lag_mask_sql(k) for k in HO.HOURLY_TEMP_LAGS)}, cur.temp AS target
 FROM f JOIN hz ON true JOIN cur ON cur.station_id = f.station_id AND cur.datetime = f.date + hz.horizon
 """
+
+
+def provider_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the provider's hourly temperature forecasts, per station and lead time."""
+    return HO.forecast_errors(tables.hourly_obs(spark, data_dir), tables.stations(spark, data_dir))
+
+
+PROVIDER_FORECAST_ACCURACY_SQL = """
+WITH o AS (SELECT * FROM hourly_obs WHERE source = 'obs' AND datetime IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY station_id, datetime ORDER BY fetched_at DESC, batch_id DESC) = 1),
+f AS (SELECT DISTINCT ON (station_id, datetime, batch_id) station_id, datetime, fetched_at, temp FROM hourly_obs WHERE source = 'fcst'),
+p AS (SELECT f.station_id, f.temp - o.temp AS error,
+             epoch_us(f.datetime) - epoch_us(f.fetched_at) - CAST(round(s.tz_offset_hours * 3600) AS BIGINT) * 1000000 AS ahead
+      FROM f JOIN o USING (station_id, datetime) JOIN stations s USING (station_id))
+SELECT station_id, CAST(floor(ahead / 3.6e9) AS INTEGER) AS lead_hours, count(*) AS n, avg(abs(error)) AS mae,
+       sqrt(avg(error * error)) AS rmse, avg(error) AS bias
+FROM p WHERE ahead > 0 AND error IS NOT NULL GROUP BY ALL
+"""

@@ -69,7 +69,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 # Version of the layout of everything written under the warehouse; part of
 # every fingerprint, so outputs of an older layout are never reused.
-LAYOUT_VERSION = 7
+LAYOUT_VERSION = 8
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None = None) -> str:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck, duck_rows, spark_rows
+from isobar.ml import features as MF
+from isobar.operators import features as FE
 from isobar.plans import display as D
 from isobar.plans import features as FT
 from isobar.plans import hourly as HR
@@ -19,6 +23,7 @@ CASES = [
      ["station_id", "datetime", "covariate"]),
     ("lead_targets", FT.lead_targets, FT.LEAD_TARGETS_SQL, ["station_id", "datetime"]),
     ("interpolate_gaps", FT.interpolate_gaps, FT.INTERPOLATE_GAPS_SQL, ["station_id", "datetime"]),
+    ("fill_gaps_from_past", FT.fill_gaps_from_past, FT.FILL_GAPS_FROM_PAST_SQL, ["station_id", "datetime"]),
     ("condition_indicators", FT.condition_indicators, FT.CONDITION_INDICATORS_SQL, ["column", "category"]),
     ("column_pruning", FT.column_pruning, FT.COLUMN_PRUNING_SQL, ["station_id", "column"]),
     ("upsert_hourly", HR.upsert_hourly, HR.UPSERT_HOURLY_SQL, ["station_id", "datetime"]),
@@ -29,6 +34,7 @@ CASES = [
     ("hourly_feature_matrix", HR.hourly_feature_matrix, HR.HOURLY_FEATURE_MATRIX_SQL,
      ["station_id", "date", "horizon"]),
     ("hourly_daily_reconcile", HR.hourly_daily_reconcile, HR.HOURLY_DAILY_RECONCILE_SQL, ["station_id", "date"]),
+    ("provider_forecast_accuracy", HR.provider_forecast_accuracy, HR.PROVIDER_FORECAST_ACCURACY_SQL, ["station_id", "lead_hours"]),
     ("compass_direction", HR.compass_direction, HR.COMPASS_DIRECTION_SQL, ["station_id", "datetime"]),
     ("sky_state", HR.sky_state, HR.SKY_STATE_SQL, ["station_id", "datetime"]),
     ("observation_age", HR.observation_age, HR.OBSERVATION_AGE_SQL, ["station_id"]),
@@ -47,3 +53,28 @@ def test_matches_sql(spark, folder, name, fn, sql, key):
     if not os.path.isdir(d):
         pytest.skip(f"{folder} tables absent")
     assert_same(spark_rows(fn(spark, d)), duck_rows(duck(d), sql), key)
+
+
+def test_later_rows_change_no_feature(spark):
+    rows = [(1, date(2024, 1, 1) + timedelta(i), 20.0 + i, None if i % 3 else float(i)) for i in range(40)]
+    table = spark.createDataFrame(rows, "station_id LONG, datetime DATE, temp DOUBLE, humidity DOUBLE")
+    table = table.withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("sunrise", "sunset")})
+    spec = MF.FeatureSpec(["humidity"])
+    features = ["station_id", "datetime", *MF.feature_names(spec)]
+    whole, early = (spark_rows(MF.build_matrix(t, spec).select(*features)) for t in (table, table.where("datetime < '2024-01-29'")))
+    assert_same([r for r in whole if r["datetime"] < date(2024, 1, 29)], early, ["datetime"])
+
+
+def test_gaps_take_the_last_earlier_value(spark):
+    values = [None, 10.0, None, None, 16.0, None]
+    table = spark.createDataFrame([(1, i, v) for i, v in enumerate(values)], "station_id LONG, datetime INT, x DOUBLE")
+    assert [r.x for r in FE.fill_from_past(table, ["x"]).orderBy("datetime").collect()] == [None, 10.0, 10.0, 10.0, 16.0, 16.0]
+
+
+def test_local_times_ignore_the_session_time_zone(spark):
+    table = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-31 01:30:00' AS a, TIMESTAMP_NTZ'2024-03-31 03:30:00.5' AS b")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # its clocks skip an hour between the two
+    try:
+        assert table.select(FE.local_seconds(F.col("b")) - FE.local_seconds(F.col("a"))).first()[0] == 7200.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

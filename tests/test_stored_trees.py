@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import assert_same, data_dir, duck, duck_rows, spark_rows
 from isobar.ml import stored_trees as ST
+from isobar.plans import modelling
 from isobar.operators import features as FE
 from isobar.sources import landed, snapshots
 
@@ -17,12 +21,37 @@ RUNS = "run_id LONG, station_id LONG, horizon INT, trained_at TIMESTAMP, status
 
 def test_prediction_is_the_sum_of_tree_values(spark):
     trees = spark.createDataFrame([(1, "m", "a", 1.0, 10.0, 20.0), (2, "m", "absent", -1.0, 1.0, 2.0)], TREES)
-    models = ST.with_trees(spark.createDataFrame([("m",)], "model_uri STRING"), trees)
+    models = ST.with_steps(spark.createDataFrame([("m",)], "model_uri STRING"), trees)
     rows = spark.createDataFrame([(1, {"a": 1.0}), (2, {"a": 1.5}), (3, {"a": None})], "id INT, features MAP<STRING, DOUBLE>")
-    found = {r.id: r.p for r in rows.crossJoin(models).select("id", ST.predicted().alias("p")).collect()}
+    found = {r.id: r.p for r in rows.crossJoin(models).select("id", ST.predicted(F.col("steps"), F.col("features")).alias("p")).collect()}
     assert found == {1: 12.0, 2: 22.0, 3: 12.0}
 
 
+def test_steps_equal_a_sum_over_trees(spark):
+    rng = random.Random(7)
+    # Made-up trees with repeated thresholds, read at, between and beyond them.
+    trees = [(i, f"m{i % 3}", rng.choice("ab"), float(rng.randint(-4, 4)), rng.random(), rng.random()) for i in range(300)]
+    models = ST.with_steps(spark.createDataFrame([("m0",), ("m1",), ("m2",)], "model_uri STRING"), spark.createDataFrame(trees, TREES))
+    rows = [(i, {"a": rng.randint(-10, 10) / 2, "b": rng.choice([None, float("nan"), 0.5, 9.0])}) for i in range(60)]
+    table = spark.createDataFrame(rows, "id INT, features MAP<STRING, DOUBLE>")
+    found = table.crossJoin(models).select("id", "model_uri", "n_trees", ST.predicted(F.col("steps"), F.col("features")).alias("p")).collect()
+    for r in found:
+        own = [t for t in trees if t[1] == r.model_uri]
+        value = {k: 0.0 if v is None else v for k, v in rows[r.id][1].items()}
+        assert r.n_trees == len(own) and abs(r.p - sum(low if value[f] <= t else high for _, _, f, t, low, high in own)) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_scores_and_accuracy_match_a_sum_over_trees(spark, folder):
+    con, d = duck(data_dir(folder)), data_dir(folder)
+    assert_same(spark_rows(modelling.score_horizons(spark, d)), duck_rows(con, modelling.SCORE_HORIZONS_SQL), ["station_id", "datetime", "horizon"])
+    for query, sql in ((modelling.model_forecast, modelling.MODEL_FORECAST_SQL), (modelling.forecast_with_fallback, modelling.FORECAST_WITH_FALLBACK_SQL)):
+        assert_same(spark_rows(query(spark, d)), duck_rows(con, sql), ["station_id", "horizon"])
+    found = spark_rows(modelling.stored_model_accuracy(spark, d))
+    assert any(r["n"] for r in found)
+    assert_same(found, duck_rows(con, modelling.STORED_MODEL_ACCURACY_SQL), ["run_id", "station_id", "horizon", "trained_at", "model_uri"])
+
+
 def test_a_model_without_trees_gives_way_to_an_older_one(spark):
     trees = spark.createDataFrame([(1, "old", "a", 0.0, 1.0, 2.0)], TREES)
     runs = spark.sql("SELECT 1L run_id, 7L station_id, 1 horizon, TIMESTAMP'2026-01-01' trained_at, 'success' status, 'old' model_uri "
@@ -32,13 +61,15 @@ def test_a_model_without_trees_gives_way_to_an_older_one(spark):
 
 
 def test_csv_bodies_match_the_csv_module(spark):
-    # Made-up body: 80 columns, doubled quotes, a quoted line break and an empty first field.
-    names = ["datetime", *[f"x{i}" for i in range(78)], "temp"]
+    # Made-up body: 80 columns, quoted names, doubled quotes, a quoted line break and an empty first field.
+    names = ["datetime", "a, b", 'the "c"', *[f"x{i}" for i in range(76)], "temp"]
     rows = [["2026-01-01", 'Rain "heavy", cloudy', "two\nlines", *[""] * 76, "21.5"], ["", "a,b", *["1"] * 77, "3"]]
     text = io.StringIO()
-    csv.writer(text).writerows([names, *rows])
+    csv.writer(text, quoting=csv.QUOTE_NONNUMERIC).writerow(names)
+    csv.writer(text).writerows(rows)
     files = spark.createDataFrame([(1, 2, text.getvalue())], "file_id LONG, station_id LONG, body STRING").withColumn("landed_at", F.current_timestamp())
-    assert [list(r["__fields"]) for r in landed._csv_lines(files).collect()] == rows
+    found = landed._csv_lines(files).collect()
+    assert [list(r["__fields"]) for r in found] == rows and list(found[0]["__header"]) == names
 
 
 def test_case_variants_share_an_indicator(spark):
