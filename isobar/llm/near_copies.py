@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -12,23 +13,45 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from isobar.llm.common import blocks, on_arrays, release_memory, stored, table, text_buffers, word_bounds
 from isobar.llm.components import connected_components
 
-#: Two documents at the default similarity of 0.8 share none of 32 bands of 5 with a chance of 3 in a million.
-BANDS, ROWS = 32, 5
+#: MinHash samples of a document at most, and the chance that two documents at the wanted similarity share no band.
+SAMPLES, MISSED = 160, 4e-6
 SKETCH_WORDS = 8
-#: Odd sketches of two documents at similarity 0.8 differ in 57 bits on average, with a deviation
-#: of about 11; pairs beyond this many bits are not worth an exact comparison.
-MAX_ODD_BITS = 125
 #: Members of a group that one task compares with as many others.
 BLOCK = 512
 BLOCK_BYTES = 1_500_000
 
 _random = np.random.default_rng(160)
-_FLIP = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32)
-_TIMES = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+_FLIP = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint64).astype(np.uint32)
+_TIMES = _random.integers(0, 1 << 32, SAMPLES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number and length of the MinHash bands: the longest ones that miss few enough pairs of this similarity."""
+    shape = None
+    for rows in range(1, 17):
+        alike = (percent / 100) ** rows
+        bands = 1 if alike == 1 else math.ceil(math.log(MISSED) / math.log1p(-alike))
+        if shape is None or bands * rows <= SAMPLES:
+            shape = bands, rows
+    if shape[0] * shape[1] > SAMPLES:
+        raise ValueError(f"a similarity of {percent} % is too low to find")
+    return shape
+
+
+def max_odd_bits(percent: int, samples: int) -> int:
+    """In how many bits the odd sketches of two documents at this similarity may differ.
+
+    Samples that differ flip two bits each.  The bound lies six and a half deviations above the
+    mean, so pairs beyond it are not worth an exact comparison.
+    """
+    bits, differ = SKETCH_WORDS * 64, samples * (1 - percent / 100)
+    left = math.exp(-4 * differ / bits)
+    spread = 4 * left**2 * differ * percent / 100 + bits / 4 * (1 - left**2)
+    return math.ceil(bits / 2 * (1 - left) + 6.5 * math.sqrt(spread))
+
+
 def _mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(29))
@@ -61,11 +84,11 @@ def shingle_hashes(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.n
     return joined, counts
 
 
-def _signatures(texts: pa.Array, width: int) -> pa.StructArray:
+def _signatures(texts: pa.Array, width: int, n_bands: int, n_rows: int) -> pa.StructArray:
     """For each text: size and two sums of its shingle set, band keys and odd sketch."""
     n = len(texts)
     sizes, sums = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
-    bands, sketch = np.zeros((n, BANDS), np.uint64), np.zeros((n, SKETCH_WORDS), np.uint64)
+    bands, sketch = np.zeros((n, n_bands), np.uint64), np.zeros((n, SKETCH_WORDS), np.uint64)
     for a, b in blocks(texts, BLOCK_BYTES):
         hashes, counts = shingle_hashes(*text_buffers(texts.slice(a, b - a)), width)
         begin = np.concatenate([[0], np.cumsum(counts)])
@@ -76,9 +99,9 @@ def _signatures(texts: pa.Array, width: int) -> pa.StructArray:
         if not len(full):
             continue
         small, rows = (hashes >> np.uint64(32)).astype(np.uint32), a + full
-        for k in range(BANDS * ROWS):
+        for k in range(n_bands * n_rows):
             least = np.minimum.reduceat((small ^ _FLIP[k]) * _TIMES[k], begin[full]).astype(np.uint64)
-            band = k // ROWS
+            band = k // n_rows
             bands[rows, band] = _mix(bands[rows, band] * np.uint64(31) + least + np.uint64(k))
             bit = _mix(least + (np.uint64(k) << np.uint64(32)))
             sketch[rows, (bit & np.uint64(SKETCH_WORDS - 1)).astype(np.int64)] ^= np.uint64(1) << (bit >> np.uint64(58))
@@ -98,19 +121,20 @@ def _shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(values).view(np.int64)))
 
 
-def link_sets(sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all similar sets among `sets`, by their places in the list.
+def link_sets(sets: list[np.ndarray], sketches: np.ndarray, percent: int, max_bits: int, asked: np.ndarray, joined: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect all similar sets among `sets` with those `asked` for, by their places in the list.
 
-    Sets that are already connected are not compared again, so a group of near copies of its
-    first member takes one comparison each.  A pair whose odd sketches differ in too many bits
-    has too few MinHash samples in common; the others are compared in full.
+    Sets that are already connected, such as those `joined` beforehand, are not compared again.
+    A pair whose odd sketches differ in more than `max_bits` bits has too few MinHash samples in
+    common; the others are compared in full.
     """
     sizes = np.array([len(s) for s in sets])
     begin = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     _, element = np.unique(np.concatenate(sets), return_inverse=True)
     part, marked = np.arange(len(sets)), np.zeros(len(element), np.int32)
-    for x in range(len(sets)):
-        near = np.bitwise_count(sketches ^ sketches[x]).sum(axis=1, dtype=np.int64) <= MAX_ODD_BITS
+    part[joined] = part[joined].min(initial=len(sets))
+    for x in np.flatnonzero(asked):
+        near = np.bitwise_count(sketches ^ sketches[x]).sum(axis=1, dtype=np.int64) <= max_bits
         if not (near & (part != part[x])).any():
             continue
         own = element[begin[x] : begin[x] + sizes[x]]
@@ -121,25 +145,26 @@ def link_sets(sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> Ite
         for y in np.flatnonzero(similar):
             if part[y] != part[x]:
                 part[part == part[y]] = part[x]
-                yield x, int(y)
+                yield int(x), int(y)
 
 
-def _link_cells(percent: int):
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+def _link_cells(percent: int, max_bits: int):
+    schema = pa.schema([("centre", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            cells = zip(*(batch.column(k).to_pylist() for k in ("centre", "low", "high", "node")))
+            cells = zip(*(batch.column(k).to_pylist() for k in ("centre", "low", "high", "node", "asked", "joined")))
             shingles, sketches = batch.column("shingles"), batch.column("sketch")
-            for i, (centre, low, high, node) in enumerate(cells):
-                yield (centre, low, high), node, np.asarray(shingles[i].values).view(np.uint64), np.asarray(sketches[i].values).view(np.uint64)
+            for i, (*cell, node, asked, joined) in enumerate(cells):
+                yield cell, node, np.asarray(shingles[i].values).view(np.uint64), np.asarray(sketches[i].values).view(np.uint64), asked, joined
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int]] = []
+        found: list[tuple[int, int, int]] = []
         for (centre, _, _), cell in groupby(rows(batches), key=lambda r: r[0]):
             own = sorted(cell, key=lambda r: (r[1] != centre, r[1]))
             if len(own) > 1:
-                found += [(own[x][1], own[y][1]) for x, y in link_sets([r[2] for r in own], np.stack([r[3] for r in own]), percent)]
+                _, nodes, sets, sketches, asked, joined = zip(*own)
+                found += [(centre, nodes[x], nodes[y]) for x, y in link_sets(sets, np.stack(sketches), percent, max_bits, np.array(asked), np.array(joined))]
             if len(found) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], schema=schema)
                 found = []
@@ -150,6 +175,39 @@ def _link_cells(percent: int):
     return run
 
 
+def _links(groups: DataFrame, sets: DataFrame, percent: int, max_bits: int) -> DataFrame:
+    """Links that connect the similar members of each group.
+
+    A group of up to BLOCK members is one cell, whose members are all compared.  In a larger one
+    all members are first compared with the centre, in blocks that hold a copy of it.  Only those
+    that are not linked with it then meet all other members, block by block.
+    """
+
+    def linked(cells: DataFrame) -> DataFrame:
+        ordered = cells.join(sets, "node").repartition("centre", "low", "high").sortWithinPartitions("centre", "low", "high")
+        return stored(ordered.mapInArrow(_link_cells(percent, max_bits), "centre long, a long, b long"), "links-of-cells")
+
+    n_blocks = F.ceil(F.count("*") / BLOCK).cast("int")
+    dealt = groups.join(groups.groupBy("centre").agg(n_blocks.alias("blocks")), "centre").withColumn("own", F.pmod(F.hash("node"), "blocks"))
+    every = lambda number: F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+    is_centre = F.col("node") == F.col("centre")
+    low = F.when(is_centre, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+    first = dealt.select("centre", "node", F.explode(low).alias("low"), F.lit(-1).alias("high"), (is_centre | (F.col("blocks") == 1)).alias("asked"), F.lit(False).alias("joined"))
+    found = linked(first)
+
+    large = dealt.where("blocks > 1")
+    near = found.select("centre", F.col("b").alias("node")).union(found.select("centre", "centre")).distinct()
+    left = stored(large.select("centre", "node").join(near, ["centre", "node"], "left_anti"), "unlinked-members")
+    rounds = left.groupBy("centre").agg(n_blocks.alias("rounds"))
+    shared = large.join(rounds, "centre")
+    apart = shared.join(left, ["centre", "node"]).withColumn("round", F.pmod(F.hash("node"), "rounds"))
+    asked = apart.select("centre", "node", F.col("round").alias("low"), every("blocks").alias("high"), F.lit(True).alias("asked"), F.lit(False).alias("joined"))
+    met = apart.select("centre", "node", "round", every("rounds").alias("low"), F.col("own").alias("high"), F.lit(False).alias("asked"), F.lit(False).alias("joined")).where("low != round").drop("round")
+    others = shared.join(left, ["centre", "node"], "left_anti")
+    others = others.select("centre", "node", every("rounds").alias("low"), F.col("own").alias("high"), F.lit(False).alias("asked"), F.lit(True).alias("joined"))
+    return found.union(linked(asked.union(met).union(others))).select("a", "b")
+
+
 def group_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
 
@@ -161,12 +219,13 @@ def group_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     Documents with equal sets are one class, and classes that share a MinHash band are
     candidates.  Every band has a centre: its member that meets most others over all bands, such
     as the original of many copies.  All members of a centre's bands form a group, so each
-    candidate pair is in one.  A group of more than BLOCK members is dealt out over tasks by
-    pairs of blocks; each task compares full sets and returns only the links that connect them.
+    candidate pair is in one.  Members are compared by their full sets, first with the centre, so
+    that a group of its near copies takes one comparison each.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    n_bands, n_rows = band_shape(percent)
+    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     shape = "n long, s1 long, s2 long, bands array<long>, sketch array<long>"
-    signed = stored(rows.select("doc_id", on_arrays(lambda: lambda texts: _signatures(texts, width), shape)(F.col("text")).alias("x")).select("doc_id", "x.*"), "signatures")
+    signed = stored(rows.select("doc_id", on_arrays(lambda: lambda texts: _signatures(texts, width, n_bands, n_rows), shape)(F.col("text")).alias("x")).select("doc_id", "x.*"), "signatures")
     usable = signed.where("n > 0 AND doc_id IS NOT NULL")
     classes = stored(usable.groupBy("s1", "s2").agg(F.min("doc_id").alias("node")), "classes")
     heads = signed.join(classes.withColumnRenamed("node", "doc_id"), ["s1", "s2", "doc_id"], "left_semi").dropDuplicates(["doc_id", "s1", "s2"])
@@ -178,17 +237,11 @@ def group_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
     centres = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("top")).select("key", F.col("top.node").alias("centre"))
     groups = stored(members.join(centres, "key").select("centre", "node").distinct(), "groups")
-    blocks_of = groups.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = groups.join(blocks_of, "centre").withColumn("own", F.pmod(F.hash("node"), "blocks"))
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    cells = dealt.select("centre", "node", "own", F.explode(others).alias("other"))
-    cells = cells.select("centre", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     nodes = stored(groups.select("node").distinct().join(heads.select("node", "sketch"), "node"), "candidates")
     chosen = rows.join(nodes, F.col("doc_id") == F.col("node"))
     sets = stored(chosen.select("node", "sketch", on_arrays(lambda: lambda texts: _shingle_sets(texts, width), "array<long>")(F.col("text")).alias("shingles")), "shingle-sets")
-    ordered = cells.join(sets, "node").repartition("centre", "low", "high").sortWithinPartitions("centre", "low", "high")
-    links = ordered.mapInArrow(_link_cells(percent), "a long, b long")
+    links = _links(groups, sets, percent, max_odd_bits(percent, n_bands * n_rows))
     return _labelled(signed, classes, connected_components(links).select("node", F.col("component").alias("part")))
 
 
