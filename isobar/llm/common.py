@@ -39,6 +39,14 @@ def release_memory() -> None:
         trim(0)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `df` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def on_arrays(make: Callable[[], Callable[..., pa.Array]], kind: str) -> Callable[..., Column]:
     """Column function of type `kind` from a function on Arrow arrays, which `make` sets up once per task."""
 
@@ -91,8 +99,11 @@ def fair_shares(counts: list[int], size: int) -> list[int]:
     return shares
 
 
-def labelled_sample(rows: DataFrame, text: str, label: str, size: int, seed: int = 17, labels: DataFrame | None = None) -> list[tuple[str, object]]:
-    """About `size` different (text, label) pairs of whole texts, with a fair share for each label.
+def labelled_sample(rows: DataFrame, text: str, label: str, size: int, seed: int = 17, labels: DataFrame | None = None, features: Column | None = None) -> list[tuple]:
+    """About `size` different (text, label) pairs, with a fair share for each label.
+
+    With `features`, a column made from the text, pairs hold its values instead: they are worked
+    out on the executors, so that no long text reaches the driver.
 
     Copies of a text count once, so neither a large group of copies nor a frequent label pushes
     out rare labels.  The texts with the least hashes are chosen.  The result is a bounded sample
@@ -114,8 +125,9 @@ def labelled_sample(rows: DataFrame, text: str, label: str, size: int, seed: int
         if len(chosen[r["label"]]) < shares[r["label"]]:
             chosen[r["label"]].append(r["hash"])
     wanted = {h for hashes in chosen.values() for h in hashes}
-    texts = dict(hashed.where(F.col("hash").isin(wanted)).select("hash", text).distinct().collect())
-    return sorted((texts[h], name) for name, hashes in chosen.items() for h in hashes)
+    texts = hashed.where(F.col("hash").isin(wanted)).dropDuplicates(["hash"])
+    values = dict(texts.select("hash", F.col(text) if features is None else features).collect())
+    return [(values[h], name) for h, name in sorted((h, name) for name, hashes in chosen.items() for h in hashes)]
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

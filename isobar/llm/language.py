@@ -12,6 +12,8 @@ from isobar.llm.common import blocks, in_training_part, labelled_sample, on_arra
 
 #: Documents the field is fitted on; a fixed bound, so that the fit costs the same at any scale.
 TRAINING_DOCS = 1500
+#: Words of a run, and the most runs that one document adds to the fit; longer ones add evenly spread runs.
+RUN_WORDS, DOCUMENT_RUNS = 40, 60
 BUCKETS = 1 << 16
 BLOCK_BYTES = 2_000_000
 #: Result for texts without any letter; never learned from labels.
@@ -156,7 +158,21 @@ class LanguageField:
         )
 
 
-def fit_field(sample: list[tuple[str, str]], *, rounds: int = 4, run_words: int = 40, seed: int = 5) -> LanguageField:
+def word_runs(text: str, size: int = RUN_WORDS) -> list[str]:
+    words = text.split()
+    return [" ".join(words[i : i + size]) for i in range(0, len(words), size)]
+
+
+def _spread_runs(texts: pa.Array) -> pa.Array:
+    found = []
+    for text in texts:
+        runs = word_runs(text.as_py() or "")
+        chosen = np.linspace(0, len(runs) - 1, min(len(runs), DOCUMENT_RUNS)).astype(int)
+        found.append([runs[i] for i in chosen])
+    return pa.array(found, pa.list_(pa.string()))
+
+
+def fit_field(sample: list[tuple[str, str]], *, rounds: int = 4, run_words: int = RUN_WORDS, seed: int = 5) -> LanguageField:
     """Fit the field on labelled texts by gradient ascent of the sequence likelihood.
 
     The texts are cut into runs of up to `run_words` words, and runs of random languages are
@@ -169,8 +185,7 @@ def fit_field(sample: list[tuple[str, str]], *, rounds: int = 4, run_words: int
     rng = np.random.default_rng(seed)
     runs = []
     for text, lang in sample:
-        pieces = text.split()
-        runs += [(" ".join(pieces[i : i + run_words]), languages.index(lang), len(pieces[i : i + run_words])) for i in range(0, len(pieces), run_words)]
+        runs += [(run, languages.index(lang), run.count(" ") + 1) for run in word_runs(text, run_words)]
     squares = [np.full_like(field.whole, 1e-3), np.full_like(field.grams, 1e-3), np.full((k, k), 1e-3)]
     for _ in range(rounds if k > 1 else 0):
         order = rng.permutation(len(runs))
@@ -180,7 +195,8 @@ def fit_field(sample: list[tuple[str, str]], *, rounds: int = 4, run_words: int
             gold = np.repeat([y for _, y, _ in batch], [n for _, _, n in batch])
             data, ends = text_buffers(pa.array(chains, pa.string()))
             words = Words.of(data, ends)
-            gold = gold if len(gold) == len(words.start) else np.resize(gold, len(words.start))
+            if len(gold) != len(words.start):
+                raise ValueError("labels do not match the words of their texts")
             chance, moves = field.posteriors(field.scores(words), words.text)
             error = -chance.astype(np.float64)
             error[np.arange(len(gold)), gold] += 1
@@ -205,16 +221,17 @@ def identify(docs: DataFrame, field: LanguageField, text: str = "text", into: st
     Every word of a text gets a chance for each language, so code-switched text is weighed by
     its parts.  A null text, or one without any letter, is `und` with score 0; no other text is.
     If the field knows no language, texts with letters are `mis` with score 0.  Other columns
-    pass through, and a text's result does not depend on its row.
+    pass through, but one named `into` is replaced; a text's result does not depend on its row.
     """
     predict = on_arrays(lambda: field.predict, "lang_pred string, score double")
     return docs.withColumn(into, predict(F.col(f"`{text}`")))
 
 
 def learn_languages(docs: DataFrame, size: int = TRAINING_DOCS) -> LanguageField:
-    """Field fitted on a bounded sample of the documents in the training part."""
+    """Field fitted on a bounded sample of the documents in the training part, and of their runs of words."""
     known = docs.where(in_training_part(F.col("doc_id")) & (F.col("lang") != UNDETERMINED))
-    return fit_field(labelled_sample(known, "text", "lang", size))
+    runs = on_arrays(lambda: _spread_runs, "array<string>")(F.col("text"))
+    return fit_field([(run, lang) for own, lang in labelled_sample(known, "text", "lang", size, features=runs) for run in own])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

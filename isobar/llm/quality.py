@@ -106,20 +106,31 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def fit_quality(sample: list[tuple[str, int]]) -> QualityModel:
-    """Latent-semantic space of the labelled texts, and their vectors in it."""
+    """Model of labelled texts."""
     texts = pa.array([text for text, _ in sample], pa.string())
-    counts = np.concatenate([np.zeros((0, TERMS), np.float32)] + [term_counts(texts.slice(a, b - a)) for a, b in blocks(texts, BLOCK_BYTES)])
-    idf = np.log((1 + len(sample)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+    return fit_counts(np.frombuffer(b"".join(_packed_counts(texts).to_pylist()), np.float32), [label for _, label in sample])
+
+
+def _packed_counts(texts: pa.Array) -> pa.Array:
+    """Each text's term counts as the bytes of single-precision numbers."""
+    return pa.array([row.tobytes() for a, b in blocks(texts, BLOCK_BYTES) for row in term_counts(texts.slice(a, b - a))], pa.binary())
+
+
+def fit_counts(counts: np.ndarray, labels: list[int]) -> QualityModel:
+    """Latent-semantic space of the labelled texts' term counts, and their vectors in it."""
+    counts = counts.reshape(-1, TERMS)
+    idf = np.log((1 + len(labels)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     matrix = _weighted(counts, idf)
     _, axes = np.linalg.eigh((matrix.T @ matrix).astype(np.float64))
     axes = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-    return QualityModel(idf, axes, _unit(matrix @ axes), np.array([label for _, label in sample], np.float64))
+    return QualityModel(idf, axes, _unit(matrix @ axes), np.array(labels, np.float64))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", into: str = "quality_score") -> DataFrame:
     """`docs` with the quality score of each whole text; null and empty texts get a score, too.
 
-    Each text is compared with every labelled vector, in blocks.  Other columns pass through.
+    Each text is compared with every labelled vector, in blocks.  Other columns pass through, but
+    one named `into` is replaced.
     """
     score = on_arrays(lambda: lambda texts: pa.array(model.score(texts), pa.float64()), "double")
     return docs.withColumn(into, score(F.col(f"`{text}`")))
@@ -128,7 +139,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", into
 def learn_quality(docs: DataFrame, labels: DataFrame, size: int = LABELLED_DOCS) -> QualityModel:
     """Model fitted on a bounded sample of the labelled documents in the training part."""
     known = labels.where(in_training_part(F.col("doc_id")) & F.col("quality").isNotNull()).select("doc_id", "quality")
-    return fit_quality(labelled_sample(docs.select("doc_id", "text"), "text", "quality", size, labels=known))
+    counts = on_arrays(lambda: _packed_counts, "binary")(F.col("text"))
+    sample = labelled_sample(docs.select("doc_id", "text"), "text", "quality", size, labels=known, features=counts)
+    return fit_counts(np.frombuffer(b"".join(row for row, _ in sample), np.float32), [label for _, label in sample])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
