@@ -17,6 +17,8 @@ from isobar.llm.common import blocks, on_arrays, table
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 BLOCK_BYTES = 20_000_000
+#: A blank between a visible character and a letter or ASCII sign, or a sign after a letter or digit.
+STABLE = re.compile(r"(?<=\S) (?=[!-~]|[^\W_])|(?<=[^\W_])(?=[^\w\s])")
 #: Token limit of the documents query.
 CONTEXT_TOKENS = 1024
 
@@ -24,11 +26,11 @@ CONTEXT_TOKENS = 1024
 class TokenCounter:
     """Counts tokens as the tokenizer file's own library does, without adding special tokens.
 
-    The split rule of byte-level vocabularies never joins a visible character with white space
-    that follows it, and looks only ahead.  So where white space follows a visible character,
-    a new word starts in the whole text and in every chunk of it, and what comes after does not
-    depend on what came before.  These places are the stable boundaries at which encodings
-    may be cut and joined.
+    The split rule of byte-level vocabularies never joins a visible character with a blank, nor a
+    letter or digit with a sign, that follows it, and looks only ahead.  So at these places a new
+    word starts in the whole text and in every chunk of it, and what comes after does not
+    depend on what came before.  They are the stable boundaries at which encodings may be cut
+    and joined, in any script.
     """
 
     def __init__(self, vocabulary: bytes, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS):
@@ -80,7 +82,8 @@ class TokenCounter:
     def _count_in_chunks(self, text: str) -> int:
         """Encode overlapping chunks and join each to the next where both have a stable boundary.
 
-        When an overlap holds no common boundary, the chunk is encoded again, twice as far.
+        When an overlap holds no common boundary, it is widened up to the whole chunk; only then
+        is the chunk itself encoded again, twice as far.
         """
         total, start, reach = 0, 0, self.chunk
         while True:
@@ -89,31 +92,34 @@ class TokenCounter:
             if stop == len(text):
                 return total + len(encoded)
             begins = np.array([a for a, _ in encoded.offsets], np.int64)
-            joint = self._joint(text, start, stop, begins)
+            overlap, joint = self.overlap, None
+            while joint is None and overlap < stop - start:
+                joint = self._joint(text, start, stop, begins, overlap)
+                overlap *= 4
             if joint is None:
                 reach *= 2
                 continue
             total += int(np.searchsorted(begins, joint - start, side="left"))
             start, reach = joint, self.chunk
 
-    def _joint(self, text: str, start: int, stop: int, begins: np.ndarray) -> int | None:
+    def _joint(self, text: str, start: int, stop: int, begins: np.ndarray, overlap: int) -> int | None:
         """First stable boundary in the overlap at which this chunk and the next one agree."""
-        low = stop - self.overlap
+        low = stop - overlap
+        found = [m.start() for m in STABLE.finditer(text, low, stop - 1)]
+        if not found:
+            return None
         after = self.tokenizer.encode(text[low : min(stop + self.overlap, len(text))], add_special_tokens=False)
         mine = set((begins + start).tolist())
         theirs = {low + a for a, _ in after.offsets}
-        for found in re.finditer(r"(?<=[!-~])[ ](?=[!-~])", text[low : stop - 1]):
-            at = low + found.start()
-            if at > start and at in mine and at in theirs:
-                return at
-        return None
+        return next((at for at in found if at > start and at in mine and at in theirs), None)
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
     """`docs` with the number of tokens of each whole text, by the `tokenizers` file at `vocabulary`.
 
     Null and empty texts have 0 tokens.  Special tokens are never added, and their strings
-    inside a text count as the library counts them.  Other columns pass through.
+    inside a text count as the library counts them.  Other columns pass through, but one named
+    `into` is replaced.
     """
     with open(vocabulary, "rb") as f:
         content = f.read()
