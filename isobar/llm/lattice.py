@@ -87,6 +87,13 @@ def _cells(column: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(cells.ravel()))
 
 
+def _scaled(vector: Column) -> Column:
+    """The vector in double precision times a power of two, which is exact and keeps squares from overflowing."""
+    top = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
+    factor = F.pow(F.lit(2.0), -F.floor(F.log2(top)))
+    return F.transform(vector, lambda x: x.cast("double") * factor)
+
+
 def _cosine(a: Column, b: Column) -> Column:
     def dot(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda u, v: u.cast("double") * v), F.lit(0.0), lambda s, v: s + v)
@@ -120,8 +127,8 @@ def link_vectors(
     homes = placed.where("home").select(*keys, F.col("id").alias("a"))
     near = homes.join(placed.select(*keys, F.col("id").alias("b")), keys).where("a != b")
     pairs = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    left = classes.select(F.col("id").alias("a"), F.col("v").alias("va"), F.col("copies").alias("na"))
-    right = classes.select(F.col("id").alias("b"), F.col("v").alias("vb"), F.col("copies").alias("nb"))
+    left = classes.select(F.col("id").alias("a"), _scaled(F.col("v")).alias("va"), F.col("copies").alias("na"))
+    right = classes.select(F.col("id").alias("b"), _scaled(F.col("v")).alias("vb"), F.col("copies").alias("nb"))
     links = pairs.join(left, "a").join(right, "b").where(_cosine(F.col("va"), F.col("vb")) >= threshold)
     links = stored(links.select("a", "b", "na", "nb"), "vector-links")
 

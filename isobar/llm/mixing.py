@@ -63,8 +63,9 @@ def mix_sources(
     weighs the square root of its bytes, which lifts small sources.  The output has about
     `epochs` times the bytes of the input.  A null source is a source of its own, weighed only
     by the default rule.  A document's count and places depend on its id and text, so repeated
-    rows share them; empty and null texts take part with their source's rate.  All columns are kept; `copy_column` names an extra one that numbers
-    the copies from 0.
+    rows share them; empty and null texts take part with their source's rate.  All columns are
+    kept; `copy_column` names an extra one that numbers the copies from 0 and replaces a column of
+    that name.
     """
     rates = stored(repetition_rates(docs, targets, source, text, epochs), "source-rates")
     body = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64(f"`{text}`").alias("text_hash"))
@@ -75,7 +76,7 @@ def mix_sources(
     order = F.xxhash64(F.col("doc")[doc_id], "text_hash", "copy", F.lit(seed + 1))
     shuffled = copies.select("doc", "copy", order.alias("place")).repartition("place").sortWithinPartitions("place")
     extra = [(F.col("copy") - 1).alias(copy_column)] if copy_column else []
-    return shuffled.select("doc.*", *extra)
+    return shuffled.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != copy_column], *extra)
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

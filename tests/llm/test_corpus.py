@@ -179,3 +179,28 @@ def test_chat_windows_read_back(spark):
         answers = "".join(text for role, text in own if role == "assistant")
         assert found[conv].turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
         assert (found[conv].loss_chars, found[conv].loss_sha256) == (len(answers), hashlib.sha256(answers.encode()).hexdigest())
+
+
+def test_very_large_and_small_vectors_link_by_their_angle(spark):
+    rows = [(1, [1e160, 0.0, 2e159]), (2, [0.0, 1e160, 0.0]), (3, [1e-170, 0.0, 2e-171]), (4, [5.0, 0.0, 1.0])]
+    found = lattice.link_vectors(spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id LONG, embedding ARRAY<DOUBLE>, label INT")).collect()
+    assert {r.vec_id: r.n_links for r in found} == {1: 2, 2: 0, 3: 2, 4: 2}
+
+
+def test_long_texts_of_any_script_are_joined_from_chunks(monkeypatch):
+    rng = random.Random(9)
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), "rb") as f:
+        counter = token_counts.TokenCounter(f.read(), chunk=2000, overlap=64)
+    sizes = []
+    encode = counter._joint
+    monkeypatch.setattr(counter, "_joint", lambda text, start, stop, *rest: sizes.append(stop - start) or encode(text, start, stop, *rest))
+    for letters, gap in (("абвгдежзик", " "), ("日本語文字列長", "。"), ("abcdefgh", "-")):
+        text = gap.join("".join(rng.choices(letters, k=rng.randint(2, 90))) for _ in range(1000))
+        assert counter.count(pa.array([text])).tolist() == [len(counter.tokenizer.encode(text, add_special_tokens=False))]
+    assert max(sizes) == 2000
+
+
+def test_copies_replace_a_column_of_their_name(spark):
+    rows = spark.createDataFrame([(i, "abc", "s", 9) for i in range(50)], "doc_id LONG, text STRING, source STRING, copy_no INT")
+    mixed = mixing.mix_sources(rows, copy_column="copy_no")
+    assert mixed.columns == ["doc_id", "text", "source", "copy_no"] and {r.copy_no for r in mixed.collect()} >= {0}
