@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from isobar.llm.common import stored, table
+from isobar.llm.common import stored, table, unused_name
 from isobar.llm.language import UNDETERMINED, identify, learn_languages
 from isobar.llm.mixing import mix_sources
 from isobar.llm.near_copies import group_near_copies
@@ -22,8 +22,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     This is the whole rule: a text with letters stays whatever language is predicted and however
     low its score, also if its language is none of the learned ones.
     """
-    found = identify(docs, learn_languages(docs), into="_language")
-    return found.where(F.col("_language.lang_pred") != UNDETERMINED).select(*docs.columns)
+    language = unused_name(docs, "language")
+    found = identify(docs, learn_languages(docs), into=language)
+    return found.where(F.col(f"{language}.lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,18 +34,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     and of the whole row decide between rows of one id.
     """
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), F.xxhash64(*docs.columns).alias("all"))
-    numbered = stored(docs.select("*", F.monotonically_increasing_id().alias("_row"), place.alias("_place")), "numbered-documents")
-    groups = group_near_copies(numbered, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    members = numbered.select("_row", "_place").join(groups, "_row")
-    kept = members.groupBy("component_id").agg(F.min(F.struct("_place", "_row")).alias("first")).select("first._row")
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    numbered = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"), place.alias("place"))
+    numbered = stored(numbered, "numbered-documents")
+    groups = group_near_copies(numbered.select("row", "doc.text"), doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    members = numbered.select("row", "place").join(groups, "row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("place", "row")).alias("first")).select("first.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that occur elsewhere, too, out of every text."""
     key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))  # tells texts without an id apart
-    cut = cut_repeats(docs.withColumn("_key", key), doc_id="_key", into="_repeats", whole_characters=True)
-    text = F.when(F.col("text").isNotNull(), F.col("_repeats.kept").cast("string"))
+    named, repeats = unused_name(docs, "key"), unused_name(docs, "repeats")
+    cut = cut_repeats(docs.withColumn(named, key), doc_id=named, into=repeats, whole_characters=True)
+    text = F.when(F.col("text").isNotNull(), F.col(f"{repeats}.kept").cast("string"))
     new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return cut.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
