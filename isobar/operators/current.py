@@ -41,12 +41,6 @@ def current_hourly(hourly: DataFrame, key: str = "station_id", ts: str = "dateti
                           [F.col("fetched_at").desc(), F.col("batch_id").desc()])
 
 
-def first_hourly_copy(hourly: DataFrame, key: str = "station_id", ts: str = "datetime") -> DataFrame:
-    """First-arriving copy per (station, hour): smallest fetch time, ties smallest batch."""
-    return latest_per_key(hourly.where(F.col(ts).isNotNull()), [key, ts],
-                          [F.col("fetched_at").asc(), F.col("batch_id").asc()])
-
-
 def upsert(original: DataFrame, batch: DataFrame, keys: Sequence[str], flag: str | None = None) -> DataFrame:
     """Merge ``batch`` into ``original``: per key the batch row wins whole.
 

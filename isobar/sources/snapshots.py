@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +70,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 # Version of the layout of everything written under the warehouse; part of
 # every fingerprint, so outputs of an older layout are never reused.
-LAYOUT_VERSION = 8
+LAYOUT_VERSION = 9
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None = None) -> str:
@@ -130,51 +131,41 @@ class SnapshotTable:
         return self.spark.read.parquet(self.version_path(version))
 
 
-class PartitionedState:
-    """A table kept as partitions (for example calendar months), versioned by manifest.
+class DeltaLog:
+    """Rows kept as small versions, merged when they are read and compacted now and then.
 
-    A new version rewrites only the partitions it touches: their rows are
-    written under the version's own folder, then a manifest mapping every
-    partition to its current folder is written last.  Untouched partitions
-    keep pointing at the folders of earlier versions, so a version costs the
-    size of what changed, not of the whole table.  Readers follow the newest
-    manifest and never see a partial version; a replayed version id finds its
-    manifest and changes nothing.
+    A version holds only the rows that it brings, so a late correction costs
+    no more than itself.  ``merge`` reduces rows to the current ones; it must
+    give the same result whether or not some of them were merged before.
+    Compaction writes the merged rows of all versions so far; readers start
+    from the newest compaction and add the later versions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, part_col: str):
+    def __init__(self, spark: SparkSession, root: str, schema, merge: Callable[[DataFrame], DataFrame]):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.part_col = part_col
-
-    def _manifest_path(self, version: str) -> str:
-        return f"{self.root}/_published/{version}"
-
-    def is_published(self, version: str) -> bool:
-        return exists(self.spark, self._manifest_path(version))
-
-    def manifest(self) -> dict:
-        versions = list_names(self.spark, f"{self.root}/_published")
-        if not versions:
-            return {"parts": {}}
-        return json.loads(read_text(self.spark, self._manifest_path(versions[-1])))
-
-    def read(self, schema, parts: list[str] | None = None) -> DataFrame:
-        """Rows of the newest version, optionally only of some partitions."""
-        current = self.manifest()["parts"]
-        paths = [p for k, p in sorted(current.items()) if parts is None or k in parts]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def publish(self, touched: DataFrame, version: str, parts: list[str]) -> None:
-        """Write the new rows of the ``parts`` partitions as ``version``, then its manifest."""
-        if self.is_published(version):
-            return
-        previous = self.manifest()
-        folder = f"{self.root}/data/v={version}"
-        touched.write.mode("overwrite").partitionBy(self.part_col).parquet(folder)
-        current = dict(previous["parts"])
-        for p in parts:
-            current[p] = f"{folder}/{self.part_col}={p}"
-        write_text(self.spark, self._manifest_path(version), json.dumps({"parts": current}))
+        self.schema = schema
+        self.merge = merge
+        self.versions = SnapshotTable(spark, f"{root}/deltas")
+        self.compactions = SnapshotTable(spark, f"{root}/compacted")
+
+    def append(self, rows: DataFrame, version: str) -> None:
+        """Publish ``rows`` as ``version``; versions sort by age, and a published one stays as it is."""
+        self.versions.publish(rows, version)
+
+    def _paths(self) -> tuple[list[str], list[str]]:
+        base = self.compactions.published_versions()[-1:]
+        later = [v for v in self.versions.published_versions() if not base or v > base[0]]
+        return [self.compactions.version_path(v) for v in base], [self.versions.version_path(v) for v in later]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        base, later = self._paths()
+        if not base + later:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.schema(self.schema).parquet(*base, *later))
+
+    def compact(self, after: int) -> None:
+        """Merge all versions into one if more than ``after`` have come since the last compaction."""
+        _, later = self._paths()
+        if len(later) > after:
+            self.compactions.publish(self.read(), self.versions.published_versions()[-1])

@@ -1,12 +1,10 @@
 """Structured Streaming jobs over landed responses and the hourly fetch log.
 
-Both jobs read their source as a file stream and process each micro-batch in
-``foreachBatch``.  State is a month-partitioned table versioned by the batch
-id: a batch rewrites only the months it carries and publishes a manifest
-last, and a replayed batch id finds its version already published and
-changes nothing.  The
-stream's own checkpoint records progress, so a restart after a stop neither
-loses nor repeats a batch.
+Both jobs read their source as a file stream, whose checkpoint records
+progress: a restart after a stop neither loses nor repeats a batch, and files
+that are added later continue the stream.  Each micro-batch publishes what it
+changes under its batch id, last of all, and a replayed batch id finds its
+version published and changes nothing.
 
 The merges are order independent (latest version wins; first copy is the
 smallest fetch time), so the final result does not depend on how rows were
@@ -15,29 +13,30 @@ split into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.operators.current import first_hourly_copy, latest_per_key
-from isobar.operators.hourly import hourly_to_daily
+from isobar.operators.current import latest_per_key
+from isobar.operators.hourly import DAILY_ROLLUP_COLUMNS, hourly_to_daily
 from isobar.session import checkpoint_dir
 from isobar.sources import landed as L
-from isobar.sources.snapshots import PartitionedState, SnapshotTable, is_dir, list_names
+from isobar.sources.snapshots import DeltaLog, SnapshotTable, is_dir
 
 STREAM_DAILY_COLUMNS = ["station_id", "datetime", "temp", "tempmax", "tempmin", "humidity", "precip",
                         "cloudcover", "windspeed", "conditions"]
-HOURLY_FIRST_COLUMNS = ["station_id", "datetime", "fetched_at", "batch_id", "temp", "humidity", "windspeed",
-                        "precip", "pressure", "cloudcover", "feelslike", "dew", "precipprob"]
+COPY_MEASURES = ["temp", "humidity", "windspeed", "precip", "pressure", "cloudcover", "feelslike", "dew", "precipprob"]
+HOURS_PER_DAY = 24
+#: Days after its end when a day that still lacks hours is closed.
+PATIENCE_DAYS = 7
+#: Versions of landed rows that readers merge at most before they are compacted.
+MAX_DELTAS = 20
 
 
 def _version(batch_id: int) -> str:
-    """Version id of a micro-batch; version 0 is the state the stream starts from."""
+    """Version id of a micro-batch."""
     return f"{batch_id + 1:012d}"
 
 
-BOOTSTRAP = f"{0:012d}"
-
-
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int) -> DataFrame:
     """A Parquet file stream over a table folder, or over a single-file table
     (its parent folder, filtered to the file's name)."""
@@ -48,106 +47,93 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, then stop."""
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-PART = "__month"
-
-
-def _month(c: str):
-    return F.date_format(F.col(c), "yyyy-MM")
-
-
-def _touched(df: DataFrame) -> list[str]:
-    """Partitions a batch touches: its distinct calendar months (a bounded handful)."""
-    return sorted(r[0] for r in df.select(PART).distinct().collect())
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Per station and date the row of the greatest version time, ties to ingested rows, then the larger file."""
+    return latest_per_key(rows, ["station_id", "datetime"], [F.col("updated_at").desc(), F.col("file_id").desc_nulls_last()])
 
 
 def upsert_daily_stream(spark: SparkSession, landed_path: str, landed_schema, history: DataFrame,
-                        root: str, max_files_per_trigger: int = 1) -> DataFrame:
+                        root: str, max_files_per_trigger: int = 1, max_deltas: int = MAX_DELTAS) -> DataFrame:
     """Fold landed daily responses, read as a stream, into the daily table.
 
     ``history`` holds the stored rows with their version time ``updated_at``
-    (the load time).  Ingested rows take their file's landing time; per
-    station and date the greatest version time wins, ties to the ingested row,
-    then the larger file id.  State is partitioned by calendar month, so a
-    batch only merges and rewrites the months it carries.  Quarantined files
-    and rows are written per batch.
+    (the load time); ingested rows take their file's landing time.  The stored
+    table is the base and is never copied: each batch writes only the rows it
+    ingested, and both meet when the result is read.  Quarantined files and
+    rows are written per batch.
     """
     checkpoint_dir(spark)
-    state = PartitionedState(spark, f"{root}/state", PART)
     quarantine = SnapshotTable(spark, f"{root}/quarantine")
-    initial = (history.select(*STREAM_DAILY_COLUMNS, "updated_at").withColumn("__prio", F.lit(0))
-               .withColumn("__file", F.lit(None).cast("long")).withColumn(PART, _month("datetime")))
-    schema = initial.drop(PART).schema
-    if not state.is_published(BOOTSTRAP):
-        state.publish(initial, BOOTSTRAP, _touched(initial))
+    stored = history.select(*STREAM_DAILY_COLUMNS, "updated_at").withColumn("file_id", F.lit(None).cast("long"))
+    ingested = DeltaLog(spark, root, stored.schema, newest_rows)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        if state.is_published(version):
-            return
         parsed = L.parse_daily(batch)
-        quarantine.publish(L.quarantine_rows(parsed), version)
-        rows = L.good_rows(parsed, L.DAILY_OUTPUT).select(
-            *STREAM_DAILY_COLUMNS, F.col("landed_at").alias("updated_at"), F.lit(1).alias("__prio"),
-            F.col("file_id").alias("__file")).withColumn(PART, _month("datetime")).checkpoint(eager=True)
-        parts = _touched(rows)
-        prior = state.read(schema, parts).withColumn(PART, _month("datetime"))
-        merged = latest_per_key(prior.unionByName(rows), ["station_id", "datetime"],
-                                [F.col("updated_at").desc(), F.col("__prio").desc(), F.col("__file").desc_nulls_last()])
-        state.publish(merged, version, parts)
+        quarantine.publish(L.quarantine_rows(parsed), _version(batch_id))
+        rows = L.good_rows(parsed, L.DAILY_OUTPUT).withColumn("updated_at", F.col("landed_at"))
+        ingested.append(rows.select(*STREAM_DAILY_COLUMNS, "updated_at", "file_id"), _version(batch_id))
 
-    stream = file_stream(spark, landed_path, landed_schema, max_files_per_trigger)
-    run_available(stream, handle, f"{root}/checkpoint")
-    return state.read(schema).select(*STREAM_DAILY_COLUMNS, "updated_at")
+    run_available(file_stream(spark, landed_path, landed_schema, max_files_per_trigger), handle, f"{root}/checkpoint")
+    ingested.compact(max_deltas)
+    return newest_rows(stored.unionByName(ingested.read())).drop("file_id")
 
 
-HOURS_PER_DAY = 24
+def first_copies() -> list[Column]:
+    """For each hour of a day its first-arriving copy: the smallest fetch time, ties the smallest batch."""
+    copy = F.struct("fetched_at", "batch_id", "datetime", *COPY_MEASURES)
+    return [F.min(F.when(F.hour("datetime") == h, copy)).alias(f"h{h}") for h in range(HOURS_PER_DAY)]
 
 
 def hourly_rollup_stream(spark: SparkSession, hourly_path: str, hourly_schema, root: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = 1, patience_days: int = PATIENCE_DAYS) -> DataFrame:
     """Daily rollups of the first-arriving copy of each station-hour, kept current as hours stream in.
 
-    State holds the first copy per (station, hour): the smallest fetch time,
-    ties the smallest batch, partitioned by calendar month so a batch only
-    rewrites the months it carries.  In a log read in fetch order, a day is
-    closed once all its hours have arrived: later copies cannot be first.  The
-    batch that closes a day writes its rollup to ``emitted``, before the state
-    that records it, so each closed day is emitted once even after a stop.
-    When the stream ends, the days that still lack hours are written to
-    ``open``, as a new version per end.  The returned rollups cover every day.
+    Spark's state store keeps the first copies of every station-day, and a
+    batch reads and writes the state of its own days only.  A day closes when
+    all its hours have arrived or, if some are missing, ``patience_days``
+    after its end by the clock of the fetches.  The batch that closes a day
+    writes its rollup to ``emitted``; days still open are carried on in
+    ``open``.  A first copy that arrives even later emits its day again, and
+    the later rollup counts.  The returned rollups cover every day.
     """
-    state = PartitionedState(spark, f"{root}/state", PART)
-    emitted = SnapshotTable(spark, f"{root}/emitted")
-    schema = spark.createDataFrame([], hourly_schema).select(*HOURLY_FIRST_COLUMNS).schema
     checkpoint_dir(spark)
+    emitted, still_open = SnapshotTable(spark, f"{root}/emitted"), SnapshotTable(spark, f"{root}/open")
+    log = file_stream(spark, hourly_path, hourly_schema, max_files_per_trigger).where(F.col("datetime").isNotNull())
+    days = log.groupBy("station_id", F.to_date("datetime").alias("date")).agg(*first_copies(), F.max("fetched_at").alias("clock"))
+    key = ["station_id", "date"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        if state.is_published(version):
-            return
-        fresh = (batch.where(F.col("datetime").isNotNull()).select(*HOURLY_FIRST_COLUMNS)
-                 .withColumn(PART, _month("datetime")).checkpoint(eager=True))
-        parts = _touched(fresh)
-        if not parts:
+        version, before = _version(batch_id), still_open.published_versions()
+        if version in before:
             return
-        prior = state.read(schema, parts).withColumn(PART, _month("datetime"))
-        firsts = first_hourly_copy(prior.unionByName(fresh)).checkpoint(eager=True)
-        full = F.col("n_hours") == HOURS_PER_DAY
-        before = hourly_to_daily(prior).where(full).select("station_id", "date")
-        emitted.publish(hourly_to_daily(firsts).where(full).join(before, ["station_id", "date"], "left_anti"), version)
-        state.publish(firsts, version, parts)
-
-    stream = file_stream(spark, hourly_path, hourly_schema, max_files_per_trigger)
-    run_available(stream, handle, f"{root}/checkpoint")
-    days = hourly_to_daily(state.read(schema))
-    versions = list_names(spark, f"{root}/state/_published")
-    if versions:
-        SnapshotTable(spark, f"{root}/open").publish(days.where(F.col("n_hours") < HOURS_PER_DAY), versions[-1])
-    return days
+        changed = batch.checkpoint(eager=True)
+        hours = changed.select("station_id", F.explode(F.array(*[f"h{h}" for h in range(HOURS_PER_DAY)])).alias("copy")).where("copy IS NOT NULL")
+        rollups = hourly_to_daily(hours.select("station_id", "copy.*"))
+        marks = changed.select(*key, F.xxhash64(*[f"h{h}" for h in range(HOURS_PER_DAY)]).alias("copies"))
+        fresh = rollups.join(marks, key).withColumn("batch", F.lit(batch_id).cast("long"))
+        clock = changed.agg(F.max("clock")).first()[0]
+        current = fresh
+        if before:
+            current = fresh.unionByName(still_open.read(before[-1]).join(fresh, key, "left_anti"))
+        due = (F.col("n_hours") == HOURS_PER_DAY) | (F.date_add("date", 1 + patience_days) <= F.lit(clock))
+        closed = current.where(due)
+        if emitted.published_versions():
+            known = spark.read.schema(current.schema).parquet(*map(emitted.version_path, emitted.published_versions()))
+            closed = closed.join(known.select(*key, "copies"), [*key, "copies"], "left_anti").select(*current.columns)
+        emitted.publish(closed, version)
+        still_open.publish(current.where(~due), version)
+
+    run_available(days, handle, f"{root}/checkpoint", "update")
+    versions = still_open.published_versions()
+    if not versions:
+        return hourly_to_daily(spark.createDataFrame([], hourly_schema))
+    rest = still_open.read(versions[-1])
+    whole = spark.read.schema(rest.schema).parquet(*map(emitted.version_path, versions)).unionByName(rest)
+    return latest_per_key(whole, key, [F.col("batch").desc()]).select(*key, *DAILY_ROLLUP_COLUMNS)

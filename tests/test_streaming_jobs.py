@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date, datetime
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -58,15 +59,15 @@ def test_closed_days_are_emitted_once_even_after_a_stop(spark, tmp_path, monkeyp
     for i in range(3):  # one file, and so one micro-batch, after another in fetch order
         hourly.where(part == i).coalesce(1).write.mode("append").parquet(log)
 
-    publish = streams.PartitionedState.publish
+    publish = streams.SnapshotTable.publish
 
-    def stop_before_second_state(self, touched, version, *args):
-        if version == streams._version(1):
+    def stop_before_second_state(self, rows, version, *args):
+        if self.root.endswith("/open") and version == streams._version(1):
             raise RuntimeError("stopped for the test")
-        publish(self, touched, version, *args)
+        publish(self, rows, version, *args)
 
     with monkeypatch.context() as m:
-        m.setattr(streams.PartitionedState, "publish", stop_before_second_state)
+        m.setattr(streams.SnapshotTable, "publish", stop_before_second_state)
         with pytest.raises(Exception, match="stopped for the test"):
             streams.hourly_rollup_stream(spark, log, hourly.schema, run)
     final = streams.hourly_rollup_stream(spark, log, hourly.schema, run)
@@ -76,8 +77,58 @@ def test_closed_days_are_emitted_once_even_after_a_stop(spark, tmp_path, monkeyp
     closed = emitted[0].union(emitted[1]).union(emitted[2])
     still_open = spark.read.parquet(f"{run}/open/version={streams._version(2)}")
     want = duck_rows(duck(d), FIRST_COPY_DAYS_SQL)
-    assert_same(spark_rows(closed.union(still_open)), want, ["station_id", "date"])
+    assert_same(spark_rows(closed.union(still_open).drop("copies", "batch")), want, ["station_id", "date"])
     assert_same(spark_rows(final), want, ["station_id", "date"])
+    assert closed.where("n_hours < 24").count()  # days with missing hours close, too
+
+
+HOURS = ("station_id LONG, datetime TIMESTAMP_NTZ, fetched_at TIMESTAMP, batch_id LONG, temp DOUBLE, humidity DOUBLE, windspeed DOUBLE, "
+         "precip DOUBLE, pressure DOUBLE, cloudcover DOUBLE, feelslike DOUBLE, dew DOUBLE, precipprob DOUBLE")
+
+
+def _hours(day: int, hours: list[int], fetched: datetime, temp: float) -> list[tuple]:
+    return [(1, datetime(2024, 5, day, h), fetched, 1, temp + h, *[None] * 8) for h in hours]
+
+
+def test_new_files_continue_the_stream(spark, tmp_path):
+    log, run = str(tmp_path / "log"), str(tmp_path / "run")
+
+    def add(*rows):
+        spark.createDataFrame([r for part in rows for r in part], HOURS).coalesce(1).write.mode("append").parquet(log)
+        found = streams.hourly_rollup_stream(spark, log, spark.read.parquet(log).schema, run).collect()
+        return {r.date.day: (r.n_hours, r.temp_min) for r in found}, streams.SnapshotTable(spark, f"{run}/emitted").published_versions()
+
+    days, versions = add(_hours(1, [*range(24)], datetime(2024, 5, 2), 10.0), _hours(2, [0, 1], datetime(2024, 5, 2, 2), 20.0))
+    assert days == {1: (24, 10.0), 2: (2, 20.0)}
+    # A later copy of a closed day, and the clock moves on by two weeks: day 2 closes without its other hours.
+    days, versions = add(_hours(1, [3], datetime(2024, 5, 3), -9.0), _hours(16, [5], datetime(2024, 5, 16, 6), 0.0))
+    assert days == {1: (24, 10.0), 2: (2, 20.0), 16: (1, 5.0)}
+    emitted = [[r.date.day for r in spark.read.parquet(f"{run}/emitted/version={v}").collect()] for v in versions]
+    assert emitted == [[1], [2]]
+    # A first copy that comes after its day was closed still counts.
+    days, versions = add(_hours(2, [7], datetime(2024, 5, 17), 0.0))
+    assert days[2] == (3, 7.0) and len(versions) == 3
+
+
+def test_new_landed_files_continue_the_upsert(spark, tmp_path):
+    log, run = str(tmp_path / "log"), str(tmp_path / "run")
+    columns = "file_id LONG, station_id LONG, kind STRING, format STRING, landed_at TIMESTAMP, http_status INT, body STRING"
+    history = spark.createDataFrame([(1, date(2024, 5, 1), 1.0, datetime(2024, 5, 2)), (1, date(2024, 5, 2), 2.0, datetime(2024, 5, 9))],
+                                    "station_id LONG, datetime DATE, temp DOUBLE, updated_at TIMESTAMP")
+    history = history.withColumns({c: F.lit(None).cast("string" if c == "conditions" else "double") for c in streams.STREAM_DAILY_COLUMNS[3:]})
+
+    def add(i: int, day: int, *lines: str):
+        body = "\n".join(['"datetime","temp"', *lines])
+        rows = spark.createDataFrame([(i, 1, "daily", "csv", datetime(2024, 5, day), 200, body)], columns)
+        rows.coalesce(1).write.mode("append").parquet(log)
+        found = streams.upsert_daily_stream(spark, log, rows.schema, history, run, max_deltas=1)
+        return sorted((r.datetime.day, r.temp) for r in found.collect())
+
+    assert add(1, 5, "2024-05-01,10", "2024-05-02,20", "2024-05-03,30") == [(1, 10.0), (2, 2.0), (3, 30.0)]
+    assert add(2, 4, "2024-05-01,11", "2024-05-04,40") == [(1, 10.0), (2, 2.0), (3, 30.0), (4, 40.0)]
+    assert add(3, 10, "2024-05-02,22") == [(1, 10.0), (2, 22.0), (3, 30.0), (4, 40.0)]
+    deltas = streams.SnapshotTable(spark, f"{run}/deltas")
+    assert [deltas.read(v).count() for v in deltas.published_versions()] == [3, 2, 1]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
