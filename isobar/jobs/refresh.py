@@ -47,8 +47,8 @@ def plan_ranges(stations: DataFrame, current: DataFrame, as_of: str, days_back:
     return j.select("station_id", start.alias("planned_start"), end.alias("planned_end"))
 
 
-def refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Run the refresh; returns (published snapshot, per-station report)."""
+def refreshed_rows(spark: SparkSession, data_dir: str, as_of: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Planned ranges, current rows, and current rows with the landed rows of the ranges merged in."""
     stations = tables.stations(spark, data_dir)
     current = current_daily(tables.daily_obs(spark, data_dir))
     plan = plan_ranges(stations, current, as_of)
@@ -59,7 +59,12 @@ def refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> t
     batch = L.latest_per_day(in_range).withColumn("loaded_at", F.col("landed_at")).drop(
         "file_id", "landed_at", "planned_start", "planned_end")
     merged = upsert(current.select(*schema.DAILY_COLUMNS), batch, ["station_id", "datetime"])
-    merged = merged.select(*schema.DAILY_COLUMNS, *[c for c in merged.columns if c not in schema.DAILY_COLUMNS])
+    return plan, current, merged.select(*schema.DAILY_COLUMNS, *[c for c in merged.columns if c not in schema.DAILY_COLUMNS])
+
+
+def refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Run the refresh; returns (published snapshot, per-station report)."""
+    plan, current, merged = refreshed_rows(spark, data_dir, as_of)
     version = input_fingerprint(spark, [table_path(data_dir, t) for t in ("stations", "daily_obs", "landed_files")],
                                 {"job": "refresh", "as_of": as_of})
     path = SnapshotTable(spark, f"{warehouse_dir(spark)}/snapshots/refreshed_daily").publish(

@@ -42,15 +42,17 @@ def hourly_to_daily(current_hourly: DataFrame, key: str = "station_id", ts: str
     return current_hourly.groupBy(F.col(key), F.to_date(F.col(ts)).alias("date")).agg(*rollup_aggregates())
 
 
-def current_days(hourly: DataFrame, key: str = "station_id", ts: str = "datetime") -> DataFrame:
+def current_days(hourly: DataFrame, key: str = "station_id", ts: str = "datetime", extra: Sequence[Column] = ()) -> DataFrame:
     """Daily rollups of the current version of every station-hour in a log of fetches.
 
+    ``extra`` names further aggregates of a day's current rows.
+
     The log is shuffled once, by station and date: choosing the latest fetch of
     each hour and aggregating the day both run within that partitioning.
     """
     by_day = hourly.where(F.col(ts).isNotNull()).withColumn("date", F.to_date(ts)).repartition(key, "date")
     current = latest_per_key(by_day, [key, "date", ts], [F.col("fetched_at").desc(), F.col("batch_id").desc()])
-    return current.groupBy(key, "date").agg(*rollup_aggregates())
+    return current.groupBy(key, "date").agg(*rollup_aggregates(), *extra)
 
 
 def forecast_errors(hourly: DataFrame, stations: DataFrame) -> DataFrame:

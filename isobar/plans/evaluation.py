@@ -131,15 +131,19 @@ SELECT NULL, metric, avg(train), avg(test), avg(gap) FROM g GROUP BY metric
 """
 
 
-def seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seasonal fallback formula backtested from every origin day and horizon."""
-    cur = current_daily_rows_of(spark, data_dir, columns=["temp"])
+def seasonal_pairs(current: DataFrame) -> DataFrame:
+    """The seasonal formula's forecast from every origin day with a temperature, and what was observed."""
     w7 = Window.partitionBy("station_id").orderBy("datetime").rowsBetween(-6, Window.currentRow)
-    cur = cur.withColumn("__mean7", F.avg("temp").over(w7)).withColumn(
-        "__season", F.lit(1.5) * F.sin(F.lit(2 * math.pi) * F.dayofyear("datetime") / 365.25))
+    cur = current.select("station_id", "datetime", "temp", F.avg("temp").over(w7).alias("__mean7"), (
+        F.lit(1.5) * F.sin(F.lit(2 * math.pi) * F.dayofyear("datetime") / 365.25)).alias("__season"))
     pred = F.col("__mean7") + F.lit(0.2) * F.col("horizon") + F.col("__season")
     pairs = EV.horizon_pairs(cur, "temp", schema.HORIZONS, prediction=pred, extra=["__mean7", "__season"])
-    pairs = pairs.where(F.col("temp").isNotNull())
+    return pairs.where(F.col("temp").isNotNull())
+
+
+def seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal fallback formula backtested from every origin day and horizon."""
+    pairs = seasonal_pairs(current_daily_rows_of(spark, data_dir, columns=["temp"]))
     out = pairs.groupBy("station_id", "horizon").agg(
         *EV.metric_aggregates(F.col("prediction"), F.col("actual")),
         F.avg(F.when(F.col("actual").isNotNull(), F.col("prediction") - F.col("actual"))).alias("bias"))

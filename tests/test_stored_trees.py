@@ -47,6 +47,13 @@ def test_scores_and_accuracy_match_a_sum_over_trees(spark, folder):
     assert_same(spark_rows(modelling.score_horizons(spark, d)), duck_rows(con, modelling.SCORE_HORIZONS_SQL), ["station_id", "datetime", "horizon"])
     for query, sql in ((modelling.model_forecast, modelling.MODEL_FORECAST_SQL), (modelling.forecast_with_fallback, modelling.FORECAST_WITH_FALLBACK_SQL)):
         assert_same(spark_rows(query(spark, d)), duck_rows(con, sql), ["station_id", "horizon"])
+    effects = spark_rows(modelling.explain_model_forecasts(spark, d))
+    assert_same(effects, duck_rows(con, modelling.EXPLAIN_MODEL_FORECASTS_SQL), ["station_id", "horizon", "feature"])
+    whole = {}
+    for r in effects:
+        whole.setdefault((r["station_id"], r["horizon"], r["base"], r["prediction"]), []).append(r["contribution"])
+    assert whole and all(abs(base + sum(parts) - prediction) < 1e-6 for (_, _, base, prediction), parts in whole.items())
+    assert_same(spark_rows(modelling.choose_forecast_models(spark, d)), duck_rows(con, modelling.CHOOSE_FORECAST_MODELS_SQL), ["station_id", "horizon"])
     found = spark_rows(modelling.stored_model_accuracy(spark, d))
     assert any(r["n"] for r in found)
     assert_same(found, duck_rows(con, modelling.STORED_MODEL_ACCURACY_SQL), ["run_id", "station_id", "horizon", "trained_at", "model_uri"])
