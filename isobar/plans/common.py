@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isobar.operators.current import current_daily, current_hourly
 from isobar.operators.history import filter_range
+from isobar.session import warehouse_dir
 from isobar.sources import tables
+from isobar.sources.snapshots import input_fingerprint, is_dir
 
 # SQL of the current daily and hourly rows, for the DuckDB statements below.
 CURRENT_DAILY_SQL = """
@@ -40,3 +42,14 @@ def current_hourly_rows_of(spark: SparkSession, data_dir: str, columns=None) ->
                 *[c for c in columns if c not in ("station_id", "datetime", "fetched_at", "batch_id")]]
         df = df.select(*keep)
     return current_hourly(df)
+
+
+def continued_root(spark: SparkSession, job: str, path: str) -> str:
+    """Folder of a job that goes on where it stopped while the table at ``path`` grows.
+
+    A table that is a folder of files keeps its folder here while files are
+    added.  A table that is a single file can only be replaced, and a new
+    file starts the job anew.
+    """
+    content = [] if is_dir(spark, path) else [path]
+    return f"{warehouse_dir(spark)}/continued/{job}/{input_fingerprint(spark, content, {'job': job, 'table': path})}"

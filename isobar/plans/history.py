@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from isobar import schema
 from isobar.functions.rounding import round_even
 from isobar.operators import history as H
+from isobar.operators import sketches as SK
 from isobar.operators.current import current_daily, latest_per_key
-from isobar.plans.common import CURRENT_DAILY_SQL, current_daily_rows_of
+from isobar.plans.common import CURRENT_DAILY_SQL, continued_root, current_daily_rows_of
 from isobar.sources import tables
+from isobar.sources.snapshots import DeltaLog
+from isobar.sources.tables import table_path
 
 HISTORY_COLUMNS = ["temp", "tempmin", "tempmax", "cloudcover", "solarradiation", "humidity", "windspeed"]
 ROLLUP_MEANS = ["temp", "cloudcover", "solarradiation", "humidity", "windspeed"]
@@ -235,6 +239,19 @@ FROM st JOIN months ON true LEFT JOIN mo ON mo.station_id = st.station_id AND mo
 """
 
 
+def measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of every daily measure per station and month of the year, from stored sketches.
+
+    Only months with newly loaded rows are read again.
+    """
+    path = table_path(data_dir, "daily_obs")
+    root = continued_root(spark, "measure_quantiles", path)
+    log = DeltaLog(spark, root, StructType.fromDDL(SK.SKETCHES), SK.newest_sketches)
+    SK.refresh_sketches(tables.daily_obs(spark, data_dir), log, schema.DAILY_MEASURES)
+    log.compact(20)
+    return SK.merged_quantiles(log.read(), (0.25, 0.5, 0.75))
+
+
 def latest_observation_of(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Last hourly row per station if any, else the last current daily row.
 

@@ -6,35 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.operators.current import current_daily
-from isobar.session import warehouse_dir
+from isobar.plans.common import continued_root
 from isobar.sources import tables
-from isobar.sources.snapshots import input_fingerprint, is_dir
 from isobar.sources.tables import table_path
 from isobar.streaming import streams
 
 
-def stream_root(spark: SparkSession, job: str, path: str) -> str:
-    """Folder of a stream's progress and results.
-
-    A table that is a folder of files keeps its stream while files are added.
-    A table that is a single file can only be replaced, and a new file starts
-    a new stream.
-    """
-    content = [] if is_dir(spark, path) else [path]
-    return f"{warehouse_dir(spark)}/streams/{job}/{input_fingerprint(spark, content, {'job': job, 'table': path})}"
-
-
 def stream_upsert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed daily responses folded into the stored daily table as a stream;
     late corrections of any age still apply."""
     path = table_path(data_dir, "landed_files")
     history = current_daily(tables.daily_obs(spark, data_dir)).withColumn("updated_at", F.col("loaded_at"))
     return streams.upsert_daily_stream(spark, path, tables.landed_files(spark, data_dir).schema, history,
-                                       stream_root(spark, "upsert_daily", path))
+                                       continued_root(spark, "upsert_daily", path))
 
 
 def stream_hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollups of the first copy of each station-hour, kept current as hourly rows stream in."""
     path = table_path(data_dir, "hourly_obs")
     return streams.hourly_rollup_stream(spark, path, tables.hourly_obs(spark, data_dir).schema,
-                                        stream_root(spark, "hourly_to_daily", path))
+                                        continued_root(spark, "hourly_to_daily", path))

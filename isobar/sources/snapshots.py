@@ -122,6 +122,29 @@ class SnapshotTable:
             write_text(self.spark, f"{self.root}/_published/{version}", path)
         return path
 
+    def publish_bucketed(self, df: DataFrame, version: str, key: str, sort_by: str, buckets: int) -> None:
+        """Write ``df`` in ``buckets`` files by ``key``, sorted by it and ``sort_by``, and publish it last.
+
+        Windows, joins and groupings by ``key`` then read the snapshot without a shuffle.
+        """
+        if not self.is_published(version):
+            layout = f"CLUSTERED BY ({key}) SORTED BY ({key}, {sort_by}) INTO {buckets} BUCKETS"
+            name = self._register(version, df.schema.toDDL(), layout)
+            df.repartition(buckets, key).write.mode("overwrite").insertInto(name)
+            write_text(self.spark, f"{self.root}/_published/{version}", json.dumps({"columns": df.schema.toDDL(), "layout": layout}))
+
+    def read_bucketed(self, version: str) -> DataFrame:
+        """A snapshot of :meth:`publish_bucketed`, with its layout known to Spark."""
+        about = json.loads(read_text(self.spark, f"{self.root}/_published/{version}"))
+        return self.spark.table(self._register(version, about["columns"], about["layout"]))
+
+    def _register(self, version: str, columns: str, layout: str) -> str:
+        """Name of the session's table over the version's folder; the layout of files is known to tables only."""
+        path = self.version_path(version)
+        name = f"snapshot_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} LOCATION '{path}'")
+        return name
+
     def published_versions(self) -> list[str]:
         return list_names(self.spark, f"{self.root}/_published")
 

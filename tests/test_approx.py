@@ -13,6 +13,8 @@ from conftest import data_dir, spark_rows
 from isobar import schema
 from isobar.operators.current import current_daily
 from isobar.plans import history as HI
+from isobar.plans.common import continued_root
+from isobar.sources.snapshots import SnapshotTable
 
 
 def _rank_ok(values: list[float], v: float, q: float) -> bool:
@@ -72,3 +74,33 @@ def test_approx_month_climatology(spark, folder):
         vals = by_station[k[0]] if r["fallback"] else by_month[k]
         assert r["p25"] <= r["p75"]
         assert _rank_ok(vals, r["p25"], 0.25) and _rank_ok(vals, r["p75"], 0.75)
+
+
+def _check_quantiles(found, rows):
+    groups = {}
+    for r in rows:
+        for c in schema.DAILY_MEASURES:
+            if r[c] is not None:
+                groups.setdefault((r["station_id"], c, r["datetime"].month), []).append(r[c])
+    assert len(found) == len(groups)
+    for r in found:
+        values = sorted(groups[r["station_id"], r["column"], r["month"]])
+        assert (r["n"], r["min"], r["max"]) == (len(values), values[0], values[-1]) and r["mean"] == pytest.approx(sum(values) / len(values))
+        assert all(_rank_ok(values, r[c], q) for q, c in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")))
+
+
+def test_sketches_of_new_rows_touch_only_their_months(spark, tmp_path):
+    daily = spark.read.parquet(f"{data_dir('odd')}/daily_obs.parquet")
+    cut = daily.select(F.unix_seconds("loaded_at").alias("t")).approxQuantile("t", [0.97], 0.001)[0]
+    path = str(tmp_path / "daily_obs.parquet")
+    late = F.unix_seconds("loaded_at") > cut
+    for part in (~late, late):
+        daily.where(part).write.mode("append").parquet(path)
+        stored = spark.read.parquet(path)
+        _check_quantiles(spark_rows(HI.measure_quantiles(spark, str(tmp_path))), spark_rows(current_daily(stored)))
+    versions = SnapshotTable(spark, f"{continued_root(spark, 'measure_quantiles', path)}/deltas")
+    first, second = (versions.read(v).select("station_id", "month").distinct() for v in versions.published_versions())
+    touched = daily.where(late & F.col("datetime").isNotNull()).select("station_id", F.trunc("datetime", "MM")).distinct()
+    assert second.exceptAll(touched).count() == touched.exceptAll(second).count() == 0 and second.count() < first.count()
+    HI.measure_quantiles(spark, str(tmp_path))
+    assert len(versions.published_versions()) == 2  # nothing new, nothing written

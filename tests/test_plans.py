@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
-from conftest import data_dir
-from isobar.plans import features, forecasting, history, hourly, monitoring
+from pyspark.sql import functions as F
+
+from conftest import assert_same, data_dir, spark_rows
+from isobar.operators.features import lag_diff_roll
+from isobar.plans import features, forecasting, history, hourly, ingest, monitoring
 
 
 def _plan(df) -> str:
@@ -59,3 +62,12 @@ def test_history_summary_uses_the_window_partitioning(spark):
 def test_hourly_log_is_shuffled_once(spark):
     plan = _plan(hourly.hourly_to_daily(spark, data_dir("sf0.001")))
     assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, (\w+)#", plan) == [("station_id", "date")]
+
+
+def test_windows_over_a_bucketed_snapshot_need_no_shuffle(spark):
+    snapshot = ingest.current_daily_rows(spark, data_dir("odd"))
+    columns = lag_diff_roll(F.col("temp"), "temp_", [1, 7], [3])
+    windows = snapshot.select("station_id", "datetime", *columns)
+    assert "Exchange" not in _plan(windows) and "Window [" in _plan(windows)
+    plain = spark.createDataFrame(snapshot.collect(), snapshot.schema).select("station_id", "datetime", *columns)
+    assert_same(spark_rows(windows), spark_rows(plain), ["station_id", "datetime"])
