@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from isobar import schema
 from isobar.operators import features as FE
+from isobar.operators import long_series as LS
 from isobar.operators.preprocess import prune_columns
 from isobar.plans.common import CURRENT_DAILY_SQL, current_daily_rows_of
 
@@ -147,10 +148,13 @@ FROM cur
 INTERPOLATED = [c for c in schema.DAILY_MEASURES if c != "temp"]
 
 
-def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear interpolation of missing daily measures over row position; temp unfilled."""
+def interpolate_gaps(spark: SparkSession, data_dir: str, bucket_days: int | None = None) -> DataFrame:
+    """Linear interpolation of missing daily measures over row position; temp unfilled.
+
+    ``bucket_days`` splits series that are too long for one task; the result is the same."""
     cur = current_daily_rows_of(spark, data_dir, columns=schema.DAILY_MEASURES)
-    filled = FE.interpolate(cur, INTERPOLATED, passthrough=["temp"])
+    filled = (LS.interpolate(cur, INTERPOLATED, bucket_days, passthrough=["temp"]) if bucket_days
+              else FE.interpolate(cur, INTERPOLATED, passthrough=["temp"]))
     return filled.select("station_id", "datetime", *schema.DAILY_MEASURES)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from isobar import schema
 from isobar.functions.rounding import round_even
 from isobar.operators import history as H
+from isobar.operators import long_series as LS
 from isobar.operators import sketches as SK
 from isobar.operators.current import current_daily, latest_per_key
 from isobar.plans.common import CURRENT_DAILY_SQL, continued_root, current_daily_rows_of
@@ -103,10 +104,15 @@ FROM daily_obs GROUP BY station_id
 """
 
 
-def heatwave_spans(spark: SparkSession, data_dir: str, threshold: float = 35.0, min_rows: int = 5) -> DataFrame:
+def heatwave_spans(spark: SparkSession, data_dir: str, threshold: float = 35.0, min_rows: int = 5,
+                   bucket_days: int | None = None) -> DataFrame:
     """Every maximal run of at least ``min_rows`` consecutive daily rows with
-    tempmax above ``threshold``, per station."""
+    tempmax above ``threshold``, per station.
+
+    ``bucket_days`` splits series that are too long for one task; the result is the same."""
     cur = current_daily_rows_of(spark, data_dir, columns=["tempmax"])
+    if bucket_days:
+        return LS.run_spans(cur, bucket_days, "tempmax", threshold, min_rows)
     return H.run_spans(cur, "tempmax", threshold, min_rows)
 
 

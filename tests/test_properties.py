@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, spark_rows
+from isobar.operators import long_series
 from isobar.operators.current import current_daily, upsert
 from isobar.operators.evaluation import expanding_folds, with_position
 from isobar.operators.features import interpolate, lag_diff_roll
+from isobar.operators.history import run_spans
 
 SCHEMA = "station_id BIGINT, datetime DATE, temp DOUBLE, humidity DOUBLE, loaded_at TIMESTAMP"
 
@@ -93,3 +96,16 @@ def test_folds_never_train_on_the_future(spark):
         fs.sort(key=lambda f: f["fold"])
         assert [f["fold"] for f in fs] == [0, 1, 2, 3]
         assert all(a["n_train"] + a["n_valid"] == b["n_train"] for a, b in zip(fs, fs[1:]))
+
+
+@pytest.mark.parametrize("days", [1, 3, 40, 5000])
+def test_long_series_in_buckets_give_the_same_results(spark, days):
+    rng = random.Random(days)
+    rows = [(s, dt.date(2024, 1, 1) + dt.timedelta(i), rng.choice([None, 30.0, 36.0, 37.0, 38.0, 39.0]), rng.choice([None, None, None, float(i)]), dt.datetime(2026, 1, 1))
+            for s in range(4) for i in range(200) if rng.random() < 0.9 and not (s == 3 and i % 50)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    key = ["station_id", "start_date"]
+    assert_same(spark_rows(long_series.run_spans(table, days, "temp", 35.0, 3)), spark_rows(run_spans(table, "temp", 35.0, 3)), key)
+    key = ["station_id", "datetime"]
+    found = long_series.interpolate(table, ["humidity"], days, passthrough=["temp"])
+    assert_same(spark_rows(found), spark_rows(interpolate(table, ["humidity"], passthrough=["temp"])), key)
