@@ -32,6 +32,8 @@ class PieceCodec:
         size = self.processor.get_piece_size()
         skip = (self.processor.is_control, self.processor.is_unknown, self.processor.is_byte, self.processor.is_unused)
         pieces = {i: self.processor.id_to_piece(i) for i in range(size) if not any(f(i) for f in skip)}
+        if any(self.processor.get_score(i) % 1 for i in pieces):  # merge models score a piece by its rank
+            raise ValueError("the model is not a merge model")
         if any(MARK in p.lstrip(MARK) for p in pieces.values()):
             raise ValueError("the model has pieces that reach across words")
         self.bytes = [self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]

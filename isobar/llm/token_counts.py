@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
@@ -34,6 +35,10 @@ class TokenCounter:
     """
 
     def __init__(self, vocabulary: bytes, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS):
+        rules = json.loads(vocabulary)
+        split = rules.get("pre_tokenizer") or {}
+        #: Other split rules have other boundaries, so their texts are encoded whole.
+        self.may_cut = not rules.get("normalizer") and split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -43,6 +48,11 @@ class TokenCounter:
         """Tokens of each text; null and empty texts have none."""
         counts = np.zeros(len(texts), np.int64)
         chars = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
+        if not self.may_cut:
+            full = np.flatnonzero(chars)
+            for a, b in blocks(texts.take(pa.array(full)), BLOCK_BYTES):
+                counts[full[a:b]] = self._encode(texts.take(pa.array(full[a:b])).to_pylist())
+            return counts
         long = np.flatnonzero(chars > self.chunk)
         short = np.flatnonzero((chars > 0) & (chars <= self.chunk))
         for a, b in blocks(texts.take(pa.array(short)), BLOCK_BYTES):

@@ -6,6 +6,7 @@ All texts, vectors and chat turns here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isobar.llm import chat, hamming, language, lattice, mixing, near_copies, pieces, quality, repeats, token_counts
-from isobar.llm.common import hash_bound, labelled_sample
+from isobar.llm.common import hash_bound, in_training_part, labelled_sample
 from isobar.llm.components import connected_components
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -204,3 +205,46 @@ def test_copies_replace_a_column_of_their_name(spark):
     rows = spark.createDataFrame([(i, "abc", "s", 9) for i in range(50)], "doc_id LONG, text STRING, source STRING, copy_no INT")
     mixed = mixing.mix_sources(rows, copy_column="copy_no")
     assert mixed.columns == ["doc_id", "text", "source", "copy_no"] and {r.copy_no for r in mixed.collect()} >= {0}
+
+
+def test_other_tokenizer_files_count_as_their_library_does():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(ODD_PARTS, k=rng.randint(0, 60))) for _ in range(200)]
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), "rb") as f:
+        counter = token_counts.TokenCounter(f.read(), chunk=40, overlap=12)
+    assert counter.count(pa.array([*texts, None])).tolist() == [*(len(counter.tokenizer.encode(t, add_special_tokens=False)) if t else 0 for t in texts), 0]
+
+
+def test_held_out_texts_get_their_language_and_quality(spark):
+    rng = random.Random(12)
+    kinds = {"aa": "abcdefg", "bb": "stuvwxyz", "cc": "fghijkst"}
+    rows = []
+    for i in range(600):
+        lang, good = rng.choice(list(kinds)), rng.random() < 0.5
+        text = words(rng, rng.randint(20, 90), kinds[lang])
+        rows.append((i, text.capitalize() + "." if good else text.upper().replace(" ", " !! "), lang, int(good)))
+    docs = spark.createDataFrame([*rows, (None, None, None, None), (700, "", "aa", 1)], "doc_id LONG, text STRING, lang STRING, quality INT")
+    held_out = ~in_training_part(F.col("doc_id")) & (F.length("text") > 0)
+    found = language.identify(docs, language.learn_languages(docs)).where(held_out)
+    assert found.count() > 80 and found.where("language.lang_pred != lang").count() <= 0.05 * found.count()
+    model = quality.learn_quality(docs, docs.select("doc_id", "quality"))
+    scored = quality.score_quality(docs, model, into="score")
+    assert scored.where(held_out & ((F.col("score") >= 0.3).cast("int") != F.col("quality"))).count() == 0
+    assert scored.where("score IS NULL OR score < 0 OR score > 1").count() == 0
+
+
+def test_repetitions_equal_a_plain_poisson_inversion(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"), (F.col("id") % 7 % 3).cast("string").alias("source"))
+    targets, epochs = {"0": 1.0, "1": 3.0}, 2.0
+    mixed = {r.doc_id: r["count"] for r in mixing.mix_sources(docs, targets, epochs=epochs).groupBy("doc_id").count().collect()}
+    rows = docs.select("*", F.shiftrightunsigned(F.xxhash64("doc_id", F.xxhash64("text"), F.lit(11), F.lit(1)), 11).alias("draw")).collect()
+    size = {s: sum(len(r.text) for r in rows if r.source == s) for s in "012"}
+    for r in rows:
+        mean = epochs * sum(size.values()) * targets.get(r.source, 0.0) / sum(targets.values()) / size[r.source]
+        count, p = 0, math.exp(-mean)
+        below = p
+        while mean and below < r.draw / (1 << 53):
+            count += 1
+            p *= mean / count
+            below += p
+        assert mixed.get(r.doc_id, 0) == count
