@@ -120,7 +120,7 @@ def test_model_forecast_and_fallback(spark, pooled):
             assert r["source"] == "fallback" and r["temp_avg"] == 30 + h and r["precip_chance"] == 25 + 5 * h
     # without any usable model the same stations fall back to the seasonal formula
     none = MO.model_forecast_with_runs(spark, d, runs).where("false")
-    plain = spark_rows(MO.with_fallback(spark, d, none))
+    plain = spark_rows(MO.with_fallback(tables.stations(spark, d), MO.current_for_models(spark, d), none))
     assert {r["source"] for r in plain if r["station_id"] in with_rows} == {"seasonal"}
 
 
