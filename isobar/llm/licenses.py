@@ -40,7 +40,7 @@ def ascii_words(text: Column) -> Column:
     `lower` also changes letters beyond ASCII, which no licence name holds.  Only the Kelvin sign
     would turn into an ASCII letter, so another letter takes its place.
     """
-    plain = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("K"), F.lit("κ")))
+    plain = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u212a"), F.lit("κ")))
     return F.array_remove(F.split(plain, r"[\x00-/:-`{-\x7F]+"), "")
 
 
