@@ -50,9 +50,14 @@ def current_days(hourly: DataFrame, key: str = "station_id", ts: str = "datetime
     The log is shuffled once, by station and date: choosing the latest fetch of
     each hour and aggregating the day both run within that partitioning.
     """
+    return days_of(hourly, [F.col("fetched_at").desc(), F.col("batch_id").desc()], key, ts, extra)
+
+
+def days_of(hourly: DataFrame, order: Sequence[Column], key: str = "station_id", ts: str = "datetime", extra: Sequence[Column] = ()) -> DataFrame:
+    """Daily rollups of the first copy of every station-hour under ``order``, as :func:`current_days` makes them."""
     by_day = hourly.where(F.col(ts).isNotNull()).withColumn("date", F.to_date(ts)).repartition(key, "date")
-    current = latest_per_key(by_day, [key, "date", ts], [F.col("fetched_at").desc(), F.col("batch_id").desc()])
-    return current.groupBy(key, "date").agg(*rollup_aggregates(), *extra)
+    chosen = latest_per_key(by_day, [key, "date", ts], order)
+    return chosen.groupBy(key, "date").agg(*rollup_aggregates(), *extra)
 
 
 def forecast_errors(hourly: DataFrame, stations: DataFrame) -> DataFrame:

@@ -25,4 +25,4 @@ def stream_hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rollups of the first copy of each station-hour, kept current as hourly rows stream in."""
     path = table_path(data_dir, "hourly_obs")
     return streams.hourly_rollup_stream(spark, path, tables.hourly_obs(spark, data_dir).schema,
-                                        continued_root(spark, "hourly_to_daily", path))
+                                        continued_root(spark, "hourly_to_daily", path), max_files_per_trigger=None)

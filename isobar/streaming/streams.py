@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.operators.current import latest_per_key
-from isobar.operators.hourly import DAILY_ROLLUP_COLUMNS, hourly_to_daily
+from isobar.operators.hourly import DAILY_ROLLUP_COLUMNS, days_of, hourly_to_daily
 from isobar.session import checkpoint_dir
 from isobar.sources import landed as L
 from isobar.sources.snapshots import DeltaLog, SnapshotTable, is_dir
@@ -26,6 +26,8 @@ STREAM_DAILY_COLUMNS = ["station_id", "datetime", "temp", "tempmax", "tempmin",
                         "cloudcover", "windspeed", "conditions"]
 COPY_MEASURES = ["temp", "humidity", "windspeed", "precip", "pressure", "cloudcover", "feelslike", "dew", "precipprob"]
 HOURS_PER_DAY = 24
+#: Size of the files in a micro-batch when their number is not given: enough to keep a cluster busy.
+BATCH_BYTES = 1024 ** 3
 #: Days after its end when a day that still lacks hours is closed.
 PATIENCE_DAYS = 7
 #: Versions of landed rows that readers merge at most before they are compacted.
@@ -37,19 +39,23 @@ def _version(batch_id: int) -> str:
     return f"{batch_id + 1:012d}"
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     """A Parquet file stream over a table folder, or over a single-file table
-    (its parent folder, filtered to the file's name)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    (its parent folder, filtered to the file's name).
+
+    Without ``max_files_per_trigger`` a micro-batch takes files of ``BATCH_BYTES`` in all.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(*limit)
     if is_dir(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now, then stop."""
-    query = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -60,7 +66,7 @@ def newest_rows(rows: DataFrame) -> DataFrame:
 
 
 def upsert_daily_stream(spark: SparkSession, landed_path: str, landed_schema, history: DataFrame,
-                        root: str, max_files_per_trigger: int = 1, max_deltas: int = MAX_DELTAS) -> DataFrame:
+                        root: str, max_files_per_trigger: int | None = 1, max_deltas: int = MAX_DELTAS) -> DataFrame:
     """Fold landed daily responses, read as a stream, into the daily table.
 
     ``history`` holds the stored rows with their version time ``updated_at``
@@ -85,18 +91,17 @@ def upsert_daily_stream(spark: SparkSession, landed_path: str, landed_schema, hi
     return newest_rows(stored.unionByName(ingested.read())).drop("file_id")
 
 
-def first_copies() -> list[Column]:
-    """For each hour of a day its first-arriving copy: the smallest fetch time, ties the smallest batch."""
-    copy = F.struct("fetched_at", "batch_id", "datetime", *COPY_MEASURES)
-    return [F.min(F.when(F.hour("datetime") == h, copy)).alias(f"h{h}") for h in range(HOURS_PER_DAY)]
+def first_copy() -> list[Column]:
+    """Order in which the copies of an hour arrived: by fetch time, ties by batch."""
+    return [F.col("fetched_at").asc(), F.col("batch_id").asc()]
 
 
-def hourly_rollup_stream(spark: SparkSession, hourly_path: str, hourly_schema, root: str,
-                         max_files_per_trigger: int = 1, patience_days: int = PATIENCE_DAYS) -> DataFrame:
+def hourly_rollup_stream(spark: SparkSession, hourly_path: str, hourly_schema, root: str, max_files_per_trigger: int | None = 1,
+                         patience_days: int = PATIENCE_DAYS, max_deltas: int = MAX_DELTAS) -> DataFrame:
     """Daily rollups of the first-arriving copy of each station-hour, kept current as hours stream in.
 
-    Spark's state store keeps the first copies of every station-day, and a
-    batch reads and writes the state of its own days only.  A day closes when
+    The first copies of all hours are kept as delta files.  A batch adds its
+    own and rolls up only the days that it touches.  A day closes when
     all its hours have arrived or, if some are missing, ``patience_days``
     after its end by the clock of the fetches.  The batch that closes a day
     writes its rollup to ``emitted``; days still open are carried on in
@@ -106,31 +111,36 @@ def hourly_rollup_stream(spark: SparkSession, hourly_path: str, hourly_schema, r
     checkpoint_dir(spark)
     emitted, still_open = SnapshotTable(spark, f"{root}/emitted"), SnapshotTable(spark, f"{root}/open")
     log = file_stream(spark, hourly_path, hourly_schema, max_files_per_trigger).where(F.col("datetime").isNotNull())
-    days = log.groupBy("station_id", F.to_date("datetime").alias("date")).agg(*first_copies(), F.max("fetched_at").alias("clock"))
+    log = log.select("station_id", "datetime", "fetched_at", "batch_id", *COPY_MEASURES)
+    hours = DeltaLog(spark, f"{root}/hours", log.schema, lambda rows: latest_per_key(rows, ["station_id", "datetime"], first_copy()))
     key = ["station_id", "date"]
+    copies = F.bit_xor(F.xxhash64("datetime", "fetched_at", "batch_id")).alias("copies")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version, before = _version(batch_id), still_open.published_versions()
         if version in before:
             return
-        changed = batch.checkpoint(eager=True)
-        hours = changed.select("station_id", F.explode(F.array(*[f"h{h}" for h in range(HOURS_PER_DAY)])).alias("copy")).where("copy IS NOT NULL")
-        rollups = hourly_to_daily(hours.select("station_id", "copy.*"))
-        marks = changed.select(*key, F.xxhash64(*[f"h{h}" for h in range(HOURS_PER_DAY)]).alias("copies"))
-        fresh = rollups.join(marks, key).withColumn("batch", F.lit(batch_id).cast("long"))
-        clock = changed.agg(F.max("clock")).first()[0]
+        hours.append(batch, version)
+        known = hours.rows()
+        clock, first, last = batch.agg(F.max("fetched_at"), F.min("datetime"), F.max("datetime")).first()
+        if before:
+            touched = batch.select("station_id", F.to_date("datetime").alias("date")).distinct()
+            near = known.where(F.to_date("datetime").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
+            known = near.withColumn("date", F.to_date("datetime")).join(touched, key, "left_semi").drop("date")
+        fresh = days_of(known, first_copy(), extra=[copies]).withColumn("batch", F.lit(batch_id).cast("long")).checkpoint(eager=True)
         current = fresh
         if before:
             current = fresh.unionByName(still_open.read(before[-1]).join(fresh, key, "left_anti"))
         due = (F.col("n_hours") == HOURS_PER_DAY) | (F.date_add("date", 1 + patience_days) <= F.lit(clock))
         closed = current.where(due)
         if emitted.published_versions():
-            known = spark.read.schema(current.schema).parquet(*map(emitted.version_path, emitted.published_versions()))
-            closed = closed.join(known.select(*key, "copies"), [*key, "copies"], "left_anti").select(*current.columns)
+            seen = spark.read.schema(current.schema).parquet(*map(emitted.version_path, emitted.published_versions()))
+            closed = closed.join(seen.select(*key, "copies"), [*key, "copies"], "left_anti").select(*current.columns)
         emitted.publish(closed, version)
         still_open.publish(current.where(~due), version)
 
-    run_available(days, handle, f"{root}/checkpoint", "update")
+    run_available(log, handle, f"{root}/checkpoint")
+    hours.compact(max_deltas)
     versions = still_open.published_versions()
     if not versions:
         return hourly_to_daily(spark.createDataFrame([], hourly_schema))

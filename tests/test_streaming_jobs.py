@@ -16,6 +16,7 @@ from conftest import assert_same, data_dir, duck, duck_rows, spark_rows
 from isobar.jobs import refresh as RF
 from isobar.operators.current import current_daily
 from isobar.plans import streaming as ST
+from isobar.plans.common import continued_root
 from isobar.streaming import streams
 
 FOLDERS = ["sf0.001", "odd"]
@@ -110,6 +111,15 @@ def test_new_files_continue_the_stream(spark, tmp_path):
     assert days[2] == (3, 7.0) and len(versions) == 3
 
 
+@pytest.mark.parametrize("table, query, job, versions", [("hourly_obs", ST.stream_hourly_to_daily, "hourly_to_daily", "emitted")])
+def test_small_files_share_a_micro_batch(spark, tmp_path, table, query, job, versions):
+    for t in {table, "daily_obs"}:
+        spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet").repartition(4).write.parquet(f"{tmp_path}/{t}.parquet")
+    assert query(spark, str(tmp_path)).count()
+    root = continued_root(spark, job, f"{tmp_path}/{table}.parquet")
+    assert len(streams.SnapshotTable(spark, f"{root}/{versions}").published_versions()) == 1
+
+
 def test_new_landed_files_continue_the_upsert(spark, tmp_path):
     log, run = str(tmp_path / "log"), str(tmp_path / "run")
     columns = "file_id LONG, station_id LONG, kind STRING, format STRING, landed_at TIMESTAMP, http_status INT, body STRING"
