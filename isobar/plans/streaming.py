@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.operators.current import current_daily
 from isobar.plans.common import continued_root
 from isobar.sources import tables
 from isobar.sources.tables import table_path
@@ -16,9 +15,10 @@ def stream_upsert_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed daily responses folded into the stored daily table as a stream;
     late corrections of any age still apply."""
     path = table_path(data_dir, "landed_files")
-    history = current_daily(tables.daily_obs(spark, data_dir)).withColumn("updated_at", F.col("loaded_at"))
+    # All stored versions: the stream's own merge picks the newest, so they are sorted once.
+    history = tables.daily_obs(spark, data_dir).where("datetime IS NOT NULL").withColumn("updated_at", F.col("loaded_at"))
     return streams.upsert_daily_stream(spark, path, tables.landed_files(spark, data_dir).schema, history,
-                                       continued_root(spark, "upsert_daily", path))
+                                       continued_root(spark, "upsert_daily", path), max_files_per_trigger=None)
 
 
 def stream_hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,8 @@ def test_new_files_continue_the_stream(spark, tmp_path):
     assert days[2] == (3, 7.0) and len(versions) == 3
 
 
-@pytest.mark.parametrize("table, query, job, versions", [("hourly_obs", ST.stream_hourly_to_daily, "hourly_to_daily", "emitted")])
+@pytest.mark.parametrize("table, query, job, versions", [("hourly_obs", ST.stream_hourly_to_daily, "hourly_to_daily", "emitted"),
+                                                         ("landed_files", ST.stream_upsert_daily, "upsert_daily", "deltas")])
 def test_small_files_share_a_micro_batch(spark, tmp_path, table, query, job, versions):
     for t in {table, "daily_obs"}:
         spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet").repartition(4).write.parquet(f"{tmp_path}/{t}.parquet")
