@@ -16,11 +16,12 @@ def _plan(df) -> str:
 
 
 def test_current_rows_collapse_copies_before_the_shuffle(spark):
-    for df in (history.history_daily(spark, data_dir("sf0.001")), hourly.upsert_hourly(spark, data_dir("sf0.001"))):
-        plan = _plan(df)
-        partial = plan.find("Partial")
-        exchange = plan.rfind("Exchange hashpartitioning")
-        assert "WindowGroupLimit" in plan and partial > exchange > 0
+    daily = _plan(history.history_daily(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in daily and daily.find("Partial") > daily.rfind("Exchange hashpartitioning") > 0
+    # Hours have few copies: sorting them where they are read would hold whole input splits in memory.
+    hours = _plan(hourly.upsert_hourly(spark, data_dir("sf0.001")))
+    assert hours.count("Exchange hashpartitioning") == 1
+    assert hours.find("Exchange hashpartitioning") > hours.rfind("Sort [") > hours.rfind("WindowGroupLimit") > 0
 
 
 def test_date_range_and_columns_reach_the_scan(spark):
