@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import random
 
 import pytest
@@ -59,6 +60,14 @@ def test_scores_and_accuracy_match_a_sum_over_trees(spark, folder):
     assert_same(found, duck_rows(con, modelling.STORED_MODEL_ACCURACY_SQL), ["run_id", "station_id", "horizon", "trained_at", "model_uri"])
 
 
+def test_rows_of_a_year_meet_pooled_models_in_groups_of_stations(spark, monkeypatch):
+    monkeypatch.setattr(ST, "STATIONS_PER_GROUP", 1)
+    con, d = duck(data_dir("sf0.001")), data_dir("sf0.001")
+    found = modelling.stored_model_accuracy(spark, d)
+    assert re.search(r"hashpartitioning\(year#\d+, group#\d+, \d+\), REPARTITION_BY_NUM", found._jdf.queryExecution().executedPlan().toString())
+    assert_same(spark_rows(found), duck_rows(con, modelling.STORED_MODEL_ACCURACY_SQL), ["run_id", "station_id", "horizon", "trained_at", "model_uri"])
+
+
 def test_a_model_without_trees_gives_way_to_an_older_one(spark):
     trees = spark.createDataFrame([(1, "old", "a", 0.0, 1.0, 2.0)], TREES)
     runs = spark.sql("SELECT 1L run_id, 7L station_id, 1 horizon, TIMESTAMP'2026-01-01' trained_at, 'success' status, 'old' model_uri "
