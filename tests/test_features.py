@@ -78,3 +78,23 @@ def test_local_times_ignore_the_session_time_zone(spark):
         assert table.select(FE.local_seconds(F.col("b")) - FE.local_seconds(F.col("a"))).first()[0] == 7200.5
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_windows_of_many_columns_match_those_of_one(spark):
+    # Made-up series with gaps and values that are not finite, read in batches shorter than a window.
+    odd = {5: None, 6: None, 7: None, 20: float("nan"), 40: float("inf")}
+    rows = [(s, i, odd.get(i, (i * 37 % 11) / 7 + s), None if i % 4 else float(i)) for s in (1, 2, 3) for i in range(s * 20)]
+    table = spark.createDataFrame(rows, "station_id LONG, datetime INT, a DOUBLE, b DOUBLE")
+    one = table.select("station_id", "datetime", *[x for c in "ab" for x in FE.lag_diff_roll(F.col(c), f"{c}_", [1, 3], [3, 7])])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        many = FE.lag_diff_roll_many(table.withColumn("position", FE.trend()), ["a", "b"], [1, 3], [3, 7])
+        assert_same(spark_rows(many.select(*one.columns)), spark_rows(one), ["station_id", "datetime"], tol=0)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_matrix_leaves_covariate_windows_out_of_the_window_operator(spark):
+    plan = MF.build_matrix(spark.read.parquet(f"{data_dir('sf0.001')}/daily_obs.parquet"), MF.FeatureSpec(["humidity", "dew"]))._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    assert "MapInArrow" in plan and windows and not any("humidity_rolling" in line or "dew_lag" in line for line in windows)
