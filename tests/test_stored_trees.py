@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import csv
+import datetime
 import io
 import re
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +70,23 @@ def test_rows_of_a_year_meet_pooled_models_in_groups_of_stations(spark, monkeypa
     assert_same(spark_rows(found), duck_rows(con, modelling.STORED_MODEL_ACCURACY_SQL), ["run_id", "station_id", "horizon", "trained_at", "model_uri"])
 
 
+def test_rows_are_not_multiplied_by_the_models_that_score_them(spark):
+    plan = modelling.stored_model_accuracy(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and not re.search(r"Join \[year#", plan)
+
+
+def test_a_block_scores_own_and_pooled_models(spark):
+    day = lambda d: datetime.date(2026, 1, d)
+    rows = pa.table({"of": [2, 1, 1, 1], "datetime": [day(3), day(1), day(2), day(3)], "temp": [5.0, 1.0, 2.0, 3.0],
+                     "features": pa.array([[("a", x)] for x in (0.5, 9.0, None, 1.5)], pa.map_(pa.string(), pa.float64())),
+                     **{f"temp_lead_{h}": pa.array([4.0, 2.0, 3.0, None if h == 2 else 1.0], pa.float64()) for h in range(1, 6)}})
+    steps = [{"feature": "a", "thresholds": [1.0], "levels": [10.0, 20.0]}, {"feature": "absent", "thresholds": [-1.0], "levels": [1.0, 2.0]}]
+    models = pa.table({"run_id": [7, 8, 9], "station_id": pa.array([None, 1, 3], pa.int64()), "horizon": [1, 2, 1], "trained_at": [day(1)] * 3,
+                       "model_uri": ["m"] * 3, "trained_on": [day(1)] * 3, "steps": [steps] * 3})
+    found = ST.errors_of_block()(rows, models).select(["run_id", "of", "n", "error", "persistence"]).to_pylist()
+    assert [tuple(r.values()) for r in found] == [(7, 1, 2, 9.0 + 21.0, 1.0 + 4.0), (7, 2, 1, 8.0, 1.0), (8, 1, 1, 9.0, 1.0)]
+
+
 def test_a_model_without_trees_gives_way_to_an_older_one(spark):
     trees = spark.createDataFrame([(1, "old", "a", 0.0, 1.0, 2.0)], TREES)
     runs = spark.sql("SELECT 1L run_id, 7L station_id, 1 horizon, TIMESTAMP'2026-01-01' trained_at, 'success' status, 'old' model_uri "
